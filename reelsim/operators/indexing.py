@@ -1,8 +1,14 @@
-"""Dense zero-based indexes for sparse 64-bit ids, computed without a single-partition window."""
+"""Dense zero-based positions for sorted rows, computed without a single-partition window.
+
+Rows are range-partitioned on the sort key and sorted within partitions; a row's
+position is the row count of all earlier partitions plus its position in its own. Only
+the per-partition counts (one row per partition) meet in a window, and they are
+broadcast back, so the work stays spread over the cluster.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelsim.session import checkpoint_root
@@ -10,29 +16,29 @@ from reelsim.session import checkpoint_root
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the record number in the low 33 bits
 
 
-def dense_index(values: DataFrame, column: str, index_column: str = "idx") -> DataFrame:
-    """Map each distinct value of ``column`` to its zero-based ascending rank.
+def row_positions(rows: DataFrame, order: list[Column], position_column: str = "pos") -> DataFrame:
+    """Add the zero-based position of each row in the total order ``order``.
 
-    The distinct values are range-partitioned and sorted within partitions, so a value's
-    rank is the row count of all earlier partitions plus its position in its own. Only
-    the per-partition counts (one row per partition) are combined in a window, and they
-    are broadcast back. The numbered table is checkpointed to the shared checkpoint
-    folder first, so the numbering is fixed even if a task is retried.
+    The numbered table is checkpointed to the shared checkpoint folder before the
+    offsets are applied, so positions stay fixed if a task is retried. ``order`` must be
+    a total order (ties broken), or tied rows get an arbitrary but fixed order.
     """
-    checkpoint_root(values.sparkSession)
-    numbered = (values.select(column).where(F.col(column).isNotNull()).distinct()
-                .repartitionByRange(column).sortWithinPartitions(column)
-                .select(column,
-                        F.spark_partition_id().alias("_pid"),
-                        F.monotonically_increasing_id().alias("_mid"))
-                .withColumn("_pos", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), _POSITION_BITS))
-                .drop("_mid")
+    checkpoint_root(rows.sparkSession)
+    numbered = (rows.repartitionByRange(*order).sortWithinPartitions(*order)
+                .withColumn("__pid", F.spark_partition_id())
+                .withColumn("__mid", F.monotonically_increasing_id())
+                .withColumn("__pos", F.col("__mid") - F.shiftleft(F.col("__pid").cast("long"), _POSITION_BITS))
+                .drop("__mid")
                 .checkpoint(eager=True))
-    counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    from pyspark.sql import Window
-    offsets = counts.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"))
-    offsets = offsets.select("_pid", F.coalesce("_offset", F.lit(0)).cast("long").alias("_offset"))
-    return (numbered.join(F.broadcast(offsets), "_pid")
-            .select(column, (F.col("_offset") + F.col("_pos")).cast("long").alias(index_column)))
+    counts = numbered.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__pid", F.coalesce(F.sum("__n").over(before), F.lit(0)).cast("long").alias("__offset"))
+    return (numbered.join(F.broadcast(offsets), "__pid")
+            .withColumn(position_column, (F.col("__offset") + F.col("__pos")).cast("long"))
+            .drop("__pid", "__pos", "__offset"))
+
+
+def dense_index(values: DataFrame, column: str, index_column: str = "idx") -> DataFrame:
+    """Map each distinct non-null value of ``column`` to its zero-based ascending rank."""
+    distinct = values.select(column).where(F.col(column).isNotNull()).distinct()
+    return row_positions(distinct, [F.col(column).asc()], index_column)
