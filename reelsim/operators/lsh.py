@@ -86,17 +86,26 @@ def lsh_candidates(bands_df: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("n_bands"))
 
 
-def _pruned_band_pairs(bands_df: DataFrame, threshold: float) -> DataFrame:
+def _pruned_band_pairs(bands_df: DataFrame, threshold: float, probe_df: DataFrame | None = None) -> DataFrame:
     """Distinct candidate pairs (item_a < item_b, with sizes n_a, n_b) whose sizes allow
-    Jaccard >= threshold; the size class is part of the join key."""
+    Jaccard >= threshold; the size class is part of the join key. With ``probe_df``, only
+    pairs with at least one item of ``probe_df`` are formed (incremental maintenance)."""
     sized = bands_df.withColumn("_cls", _size_class(F.col("n"), threshold))
-    left = sized.select(F.col(ITEM).alias("_l"), F.col("n").alias("_nl"), "band", "band_key",
-                        F.col("_cls").alias("_j"))
+    probe = sized if probe_df is None else probe_df.withColumn("_cls", _size_class(F.col("n"), threshold))
+    left = probe.select(F.col(ITEM).alias("_l"), F.col("n").alias("_nl"), "band", "band_key",
+                        F.col("_cls").alias("_cl"),
+                        F.explode(F.array(F.col("_cls"), F.col("_cls") - 1, F.col("_cls") + 1)).alias("_j")
+                        if probe_df is not None else F.col("_cls").alias("_j"))
     right = sized.select(F.col(ITEM).alias("_r"), F.col("n").alias("_nr"), "band", "band_key",
                          F.col("_cls").alias("_cr"),
+                         F.col("_cls").alias("_j") if probe_df is not None else
                          F.explode(F.array(F.col("_cls"), F.col("_cls") - 1)).alias("_j"))
-    joined = left.join(right, ["band", "band_key", "_j"]).where(
-        ((F.col("_cr") == F.col("_j")) & (F.col("_l") < F.col("_r"))) | (F.col("_cr") == F.col("_j") + 1))
+    joined = left.join(right, ["band", "band_key", "_j"])
+    if probe_df is None:
+        joined = joined.where(((F.col("_cr") == F.col("_j")) & (F.col("_l") < F.col("_r")))
+                              | (F.col("_cr") == F.col("_j") + 1))
+    else:
+        joined = joined.where((F.col("_cr") == F.col("_j")) & (F.col("_l") != F.col("_r")))
     canon = joined.select(
         F.least("_l", "_r").alias("item_a"), F.greatest("_l", "_r").alias("item_b"),
         F.when(F.col("_l") < F.col("_r"), F.col("_nl")).otherwise(F.col("_nr")).alias("n_a"),
@@ -105,6 +114,12 @@ def _pruned_band_pairs(bands_df: DataFrame, threshold: float) -> DataFrame:
     return canon.where(ratio_ok).distinct()
 
 
+def verified_pairs(pairs: DataFrame, inter: DataFrame, threshold: float) -> DataFrame:
+    """Candidate pairs (item_a, item_b, n_a, n_b) kept when their exact Jaccard reaches the threshold."""
+    scored = _with_jaccard(shared_rater_counts(pairs, inter))
+    return scored.where(F.col("similarity") >= threshold).select("item_a", "item_b", "similarity")
+
+
 def shared_rater_counts(pairs: DataFrame, inter: DataFrame) -> DataFrame:
     """n_common = |U(a) ∩ U(b)| for pairs (item_a, item_b, n_a, n_b); pairs with no shared
     rater are absent. Expands the raters of the smaller item of each pair and probes the
