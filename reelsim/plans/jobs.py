@@ -354,14 +354,12 @@ def mean_baselines_query(spark, d):
     return evaluate.mean_baselines(data.train, data.pairs, data.keys)
 
 
-def compare_predictors_query(spark, d):
-    data = _data(spark, d)
+def _all_models(spark, d, data: RatingData, with_als: bool = False) -> dict[str, DataFrame]:
     train = data.train.persist()
     pairs = data.pairs.persist()
     lsh_sims = lsh.similar_items(train.select(*KEY)).persist()
     exact_sims = lsh.exact_similar_items(train.select(*KEY))
     file_sims = sl.read_similarities(load_table(spark, d, "similarity_lines"))
-    glob = train.agg(F.avg("rating").alias("prediction"))
     models = {
         "user_cf_top10": user_cf.predict_user_cf(train, pairs, k=10),
         "user_cf_all_neighbors": user_cf.predict_user_cf(train, pairs, k=None),
@@ -370,6 +368,22 @@ def compare_predictors_query(spark, d):
         "item_cf_exact": item_cf.predict_item_cf(train, pairs, exact_sims),
         "item_cf_from_file": item_cf.predict_item_cf(train, pairs, file_sims),
         "item_cf_top_k": item_cf.predict_item_cf(train, pairs, lsh_sims, k=10),
-        "global_mean": pairs.crossJoin(glob),
     }
+    if with_als:
+        model, maps = als.train_als(train)
+        models["als"] = als.predict_als(model, maps, pairs)
+    return models
+
+
+def compare_predictors_query(spark, d):
+    """Hold-out accuracy and coverage of every neighbourhood model and the global training mean."""
+    data = _data(spark, d)
+    models = _all_models(spark, d, data)
+    models["global_mean"] = data.pairs.crossJoin(data.train.agg(F.avg("rating").alias("prediction")))
     return evaluate.compare_predictors(models, data.keys)
+
+
+def model_error_histograms_query(spark, d):
+    """Five absolute-error buckets per model, ALS included, over pairs with a true rating."""
+    data = _data(spark, d)
+    return evaluate.model_error_histograms(_all_models(spark, d, data, with_als=True), data.keys)

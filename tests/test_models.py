@@ -42,3 +42,20 @@ def test_als_scores_exactly_the_warm_pairs(spark):
     scored = preds.join(data.keys, ["user_id", "item_id"])
     base = scored.agg(F.sqrt(F.avg((F.lit(g) - F.col("rating")) ** 2))).first()[0]
     assert model_rmse < base
+
+
+def test_model_error_histograms_agree_with_compare_predictors(spark):
+    from reelsim.plans import jobs
+    d = os.path.join(data_root(), "sf0.001")
+    hist = jobs.model_error_histograms_query(spark, d).collect()
+    per_model = {}
+    for r in hist:
+        per_model[r.model] = per_model.get(r.model, 0) + r.n
+    assert {r.model for r in hist} >= {"als", "user_cf_top10", "item_cf_lsh"}
+    assert all(sum(1 for r in hist if r.model == m) == 5 for m in per_model)
+    scored = {r.model: r.n_scored for r in jobs.compare_predictors_query(spark, d).collect()}
+    for model, n in per_model.items():
+        if model in scored:
+            assert n == scored[model]
+    single = {r.bucket: r.n for r in jobs.error_histogram_query(spark, d).collect()}
+    assert {r.bucket: r.n for r in hist if r.model == "user_cf_top10"} == single
