@@ -27,6 +27,11 @@ def _data(spark, d) -> RatingData:
     return RatingData.from_dir(spark, d)
 
 
+def _model_data(spark, d) -> RatingData:
+    """Inputs for the models, which read the training rows many times: training written once."""
+    return RatingData.from_dir(spark, d).materialized()
+
+
 # ---------------------------------------------------------------- sources
 
 def read_interactions_query(spark: SparkSession, d: str) -> DataFrame:
@@ -239,33 +244,33 @@ def neighbor_pairs_query(spark, d):
 
 
 def user_pearson_query(spark, d):
-    data = _data(spark, d)
+    data = _model_data(spark, d)
     needed = user_cf.neighbor_pairs(data.train, data.pairs)
     return user_cf.user_pearson(data.train, needed)
 
 
 def top_neighbors_query(spark, d):
-    data = _data(spark, d)
+    data = _model_data(spark, d)
     return user_cf.top_neighbors(data.train, data.pairs, k=10)
 
 
 def user_cf_top10_query(spark, d):
-    data = _data(spark, d)
+    data = _model_data(spark, d)
     return user_cf.predict_user_cf(data.train, data.pairs, k=10)
 
 
 def user_cf_all_neighbors_query(spark, d):
-    data = _data(spark, d)
+    data = _model_data(spark, d)
     return user_cf.predict_user_cf(data.train, data.pairs, k=None)
 
 
 def user_cf_negative_offsets_query(spark, d):
-    data = _data(spark, d)
+    data = _model_data(spark, d)
     return user_cf.predict_user_cf(data.train, data.pairs, k=10, allow_negative_offset=True)
 
 
 def user_cf_diagnostics_query(spark, d):
-    data = _data(spark, d)
+    data = _model_data(spark, d)
     preds = user_cf.predict_user_cf_detailed(data.train, data.pairs, k=10)
     items = data.train.select("item_id").distinct().withColumn("_seen", F.lit(True))
     truth = data.keys.select(*KEY).withColumn("_truth", F.lit(True))
@@ -278,7 +283,7 @@ def user_cf_diagnostics_query(spark, d):
 
 
 def prediction_errors_query(spark, d):
-    data = _data(spark, d)
+    data = _model_data(spark, d)
     return evaluate.prediction_errors(user_cf.predict_user_cf(data.train, data.pairs, k=10), data.keys)
 
 
@@ -297,23 +302,23 @@ def _training_similarities(data: RatingData) -> DataFrame:
 
 
 def item_cf_lsh_query(spark, d):
-    data = _data(spark, d)
+    data = _model_data(spark, d)
     return item_cf.predict_item_cf(data.train, data.pairs, _training_similarities(data))
 
 
 def item_cf_exact_query(spark, d):
-    data = _data(spark, d)
+    data = _model_data(spark, d)
     return item_cf.predict_item_cf(data.train, data.pairs, lsh.exact_similar_items(data.train.select(*KEY)))
 
 
 def item_cf_from_file_query(spark, d):
-    data = _data(spark, d)
+    data = _model_data(spark, d)
     sims = sl.read_similarities(load_table(spark, d, "similarity_lines"))
     return item_cf.predict_item_cf(data.train, data.pairs, sims)
 
 
 def item_cf_top_k_query(spark, d):
-    data = _data(spark, d)
+    data = _model_data(spark, d)
     return item_cf.predict_item_cf(data.train, data.pairs, _training_similarities(data), k=10)
 
 
@@ -324,7 +329,7 @@ def item_neighbors_query(spark, d):
 
 
 def item_cf_diagnostics_query(spark, d):
-    data = _data(spark, d)
+    data = _model_data(spark, d)
     truth = data.keys.select(*KEY).withColumn("_truth", F.lit(True))
     exact = item_cf.predict_item_cf(data.train, data.pairs, lsh.exact_similar_items(data.train.select(*KEY)))
     approx = item_cf.predict_item_cf(data.train, data.pairs, _training_similarities(data))
@@ -337,15 +342,14 @@ def item_cf_diagnostics_query(spark, d):
 # ---------------------------------------------------------------- model-based CF and comparisons
 
 def als_predictions_query(spark, d):
-    data = _data(spark, d)
-    train = data.train.persist()
-    model, maps = als.train_als(train)
+    data = _model_data(spark, d)
+    model, maps = als.train_als(data.train)
     return als.predict_als(model, maps, data.pairs)
 
 
 def tune_als_query(spark, d):
-    data = _data(spark, d)
-    table, _, _ = als.tune_als(data.train.persist())
+    data = _model_data(spark, d)
+    table, _, _ = als.tune_als(data.train)
     return table
 
 
@@ -355,7 +359,7 @@ def mean_baselines_query(spark, d):
 
 
 def _all_models(spark, d, data: RatingData, with_als: bool = False) -> dict[str, DataFrame]:
-    train = data.train.persist()
+    train = data.train
     pairs = data.pairs.persist()
     lsh_sims = lsh.similar_items(train.select(*KEY)).persist()
     exact_sims = lsh.exact_similar_items(train.select(*KEY))
@@ -377,7 +381,7 @@ def _all_models(spark, d, data: RatingData, with_als: bool = False) -> dict[str,
 
 def compare_predictors_query(spark, d):
     """Hold-out accuracy and coverage of every neighbourhood model and the global training mean."""
-    data = _data(spark, d)
+    data = _model_data(spark, d)
     models = _all_models(spark, d, data)
     models["global_mean"] = data.pairs.crossJoin(data.train.agg(F.avg("rating").alias("prediction")))
     return evaluate.compare_predictors(models, data.keys)
@@ -385,5 +389,5 @@ def compare_predictors_query(spark, d):
 
 def model_error_histograms_query(spark, d):
     """Five absolute-error buckets per model, ALS included, over pairs with a true rating."""
-    data = _data(spark, d)
+    data = _model_data(spark, d)
     return evaluate.model_error_histograms(_all_models(spark, d, data, with_als=True), data.keys)

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelsim.session import scratch_path
+
 RATING_COLUMNS = ["user_id", "item_id", "rating", "ts", "loaded_at"]
 KEY = ["user_id", "item_id"]
 
@@ -62,3 +64,18 @@ class RatingData:
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> "RatingData":
         return cls(load_table(spark, data_dir, "ratings"), load_table(spark, data_dir, "test_pairs"))
+
+    def materialized(self) -> "RatingData":
+        """The same inputs with the training split written once to the shared checkpoint folder.
+
+        Models read the training rows many times (counts, both sides of a join, means);
+        reading a written columnar table is cheaper than recomputing the split, and it
+        cuts the lineage, so a lost executor never re-runs the deduplication.
+        """
+        spark = self.train.sparkSession
+        path = scratch_path(spark, "training")
+        self.train.write.parquet(path)
+        out = RatingData.__new__(RatingData)
+        out.ratings, out.test_pairs, out.keys, out.pairs = self.ratings, self.test_pairs, self.keys, self.pairs
+        out.train = spark.read.parquet(path)
+        return out
