@@ -11,8 +11,21 @@ from reelsim.sources.tables import KEY, RATING_COLUMNS
 DAY_SECONDS = 86400
 
 
-def _with_row_ids(ratings: DataFrame) -> DataFrame:
-    return ratings.select(*RATING_COLUMNS).withColumn("_rid", F.monotonically_increasing_id())
+def replicate_rows(df: DataFrame, count_column: str, chunk: int = 1 << 20) -> DataFrame:
+    """Each row repeated ``count_column`` times (rows with a count below 1 vanish).
+
+    Counts are cut into chunks of at most ``chunk`` copies; the chunk rows are shuffled
+    before the copies are generated, so a row repeated billions of times is written by
+    many tasks and no task ever holds a large array.
+    """
+    keep = [c for c in df.columns if c != count_column]
+    n_chunks = F.ceil(F.col(count_column) / F.lit(chunk)).cast("long")
+    chunks = (df.where(F.col(count_column) >= 1)
+              .select(*keep, F.col(count_column).alias("_c"),
+                      F.explode(F.sequence(F.lit(0).cast("long"), n_chunks - 1)).alias("_k")))
+    spread = chunks.repartition(*[F.col(c) for c in keep], F.col("_k"))
+    size = F.least(F.lit(chunk).cast("long"), F.col("_c") - F.col("_k") * F.lit(chunk))
+    return spread.select(*keep, F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("_copy")).drop("_copy")
 
 
 def validate_ratings(ratings: DataFrame, movies: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -20,26 +33,22 @@ def validate_ratings(ratings: DataFrame, movies: DataFrame) -> tuple[DataFrame,
 
     Rules, first failure wins: 'null_rating', 'off_scale' (not a half star in 0.5..5),
     'unknown_item' (not in the catalogue), 'null_ts', 'repeated_row' (a copy of an
-    identical row beyond its first). The first copy of identical rows is found with a
-    map-side min of a row id per group, so a row repeated millions of times is never
-    gathered in one task.
+    identical row beyond its first). Identical rows are counted once with map-side
+    aggregation and judged together: a failing group yields all its copies with the
+    reason, a passing group one clean row and its extra copies as 'repeated_row'.
     """
-    rows = _with_row_ids(ratings)
+    groups = ratings.groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     catalogue = movies.select(F.col("item_id").alias("_known")).distinct()
-    first = rows.groupBy(*RATING_COLUMNS).agg(F.min("_rid").alias("_first")).select(
-        *[F.col(c).alias(f"_g_{c}") for c in RATING_COLUMNS], "_first")
-    cond = [F.col(c).eqNullSafe(F.col(f"_g_{c}")) for c in RATING_COLUMNS]
-    marked = (rows.join(first, cond).select(*RATING_COLUMNS, "_rid", "_first")
-              .join(catalogue, F.col("item_id") == F.col("_known"), "left"))
+    checked = groups.join(catalogue, F.col("item_id") == F.col("_known"), "left")
     reason = (F.when(F.col("rating").isNull(), "null_rating")
               .when(~F.col("rating").isin(*RATING_SCALE), "off_scale")
               .when(F.col("_known").isNull(), "unknown_item")
-              .when(F.col("ts").isNull(), "null_ts")
-              .when(F.col("_rid") != F.col("_first"), "repeated_row"))
-    checked = marked.withColumn("reason", reason)
-    clean = checked.where(F.col("reason").isNull()).select(*RATING_COLUMNS)
-    quarantine = checked.where(F.col("reason").isNotNull()).select(*RATING_COLUMNS, "reason")
-    return clean, quarantine
+              .when(F.col("ts").isNull(), "null_ts"))
+    checked = checked.withColumn("_r", reason)
+    clean = checked.where(F.col("_r").isNull()).select(*RATING_COLUMNS)
+    failing = checked.select(*RATING_COLUMNS, F.coalesce("_r", F.lit("repeated_row")).alias("reason"),
+                             F.when(F.col("_r").isNull(), F.col("_n") - 1).otherwise(F.col("_n")).alias("_copies"))
+    return clean, replicate_rows(failing, "_copies").select(*RATING_COLUMNS, "reason")
 
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
