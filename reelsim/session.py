@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,6 +44,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir() or configured
+    if spark.sparkContext.master.startswith("local"):
+        # A single-machine session: executors share the local disk, so a fresh folder there is shared.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="reelsim-checkpoints-"))
+        return spark.sparkContext.getCheckpointDir()
     raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
 
 
