@@ -342,8 +342,13 @@ def item_cf_diagnostics_query(spark, d):
 # ---------------------------------------------------------------- model-based CF and comparisons
 
 def als_predictions_query(spark, d):
-    data = _model_data(spark, d)
-    model, maps = als.train_als(data.train)
+    """ALS (rank 10, 12 iterations, regularisation 0.1, seed 42) scores of the warm hold-out pairs.
+
+    The training split is cached rather than written: the factorisation reads it twice
+    and checkpoints its own factor lineage every few iterations.
+    """
+    data = _data(spark, d)
+    model, maps = als.train_als(data.train.persist())
     return als.predict_als(model, maps, data.pairs)
 
 
