@@ -97,6 +97,17 @@ def run_als(spark, args) -> None:
     write_report(preds, data.keys, args.out)
 
 
+def run_tune_als(spark, args) -> None:
+    """Grid search, refit of the best setting on all training, and its hold-out report."""
+    data = _prediction_inputs(spark, args)
+    train = data.train.persist()
+    grid, best, maps = als.tune_als(train, seed=args.seed)
+    grid.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{args.out}/grid")
+    preds = als.predict_als(best, maps, data.pairs).persist()
+    text.write_predictions(preds, f"{args.out}/predictions")
+    write_report(preds, data.keys, args.out)
+
+
 def run_ingest(spark, args) -> None:
     classified = rl.classify_rating_lines(spark.read.parquet(args.lines)).persist()
     accepted = classified.where(F.col("status") == "accepted").select(
@@ -151,6 +162,9 @@ def main(argv=None) -> None:
     p.add_argument("--iterations", type=int, default=12)
     p.add_argument("--reg", type=float, default=0.1)
     p.add_argument("--seed", type=int, default=42)
+    p = sub.add_parser("tune-als")
+    common(p)
+    p.add_argument("--seed", type=int, default=42)
     p = sub.add_parser("ingest")
     p.add_argument("--lines", required=True)
     p.add_argument("--out", required=True)
@@ -162,7 +176,8 @@ def main(argv=None) -> None:
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"reelsim-{args.job}").getOrCreate()
     jobs = {"similar-items": run_similar_items, "similar-items-from-lines": run_similar_items_from_lines,
-            "user-cf": run_user_cf, "item-cf": run_item_cf, "als": run_als, "ingest": run_ingest,
+            "user-cf": run_user_cf, "item-cf": run_item_cf, "als": run_als, "tune-als": run_tune_als,
+            "ingest": run_ingest,
             "validate": run_validate}
     jobs[args.job](spark, args)
 

@@ -43,3 +43,13 @@ def test_ingest_is_repeatable(spark, scratch_dir):
     assert [(r.user_id, r.item_id, r.rating, r.n_lines) for r in spark.read.parquet(f"{out}/ratings").collect()] == [
         (1, 10, 4.0, 1)]
     assert [(r.line_no, r.reason) for r in spark.read.parquet(f"{out}/rejected_lines").collect()] == [(3, "field_count")]
+
+
+def test_tune_als_job_writes_grid_and_report(spark, scratch_dir):
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    out = os.path.join(scratch_dir, "tune")
+    cli.main(["tune-als", "--ratings", f"{d}/ratings.parquet", "--pairs", f"{d}/test_pairs.parquet", "--out", out])
+    grid = spark.read.option("header", True).csv(f"{out}/grid").collect()
+    assert len(grid) == 9 and sum(r.is_best == "true" for r in grid) == 1
+    rmse = spark.read.option("header", True).csv(f"{out}/report_rmse").first()
+    assert int(rmse.n) > 0 and float(rmse.rmse) > 0
