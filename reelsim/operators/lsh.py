@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelsim.functions.hashing import affine_coefficients, affine_hashes, random_coefficients, shift_hashes
 from reelsim.operators.indexing import dense_index
+from reelsim.session import materialize
 
 USER, ITEM = "user_id", "item_id"
 
@@ -144,7 +145,7 @@ def similar_items(inter: DataFrame, threshold: float = 0.5, num_hashes: int = 8,
     """Item pairs (item_a < item_b) whose rater sets have Jaccard >= threshold (inclusive)
     among the pairs that agree on a whole band. ``inter`` holds (user_id, item_id) rows;
     repeats change nothing."""
-    inter = inter.select(USER, ITEM).distinct()
+    inter = materialize(inter.select(USER, ITEM).distinct(), "interactions")
     sig = signatures_with_sizes(inter, num_hashes, family, seed)
     pairs = _pruned_band_pairs(lsh_bands(sig, num_hashes, bands), threshold)
     scored = _with_jaccard(shared_rater_counts(pairs, inter))
@@ -160,7 +161,7 @@ def exact_similar_items(inter: DataFrame, threshold: float = 0.5) -> DataFrame:
     """
     inter = inter.select(USER, ITEM).distinct()
     sizes = inter.groupBy(ITEM).agg(F.count(F.lit(1)).alias("n"))
-    rows = inter.join(sizes, ITEM).withColumn("_cls", _size_class(F.col("n"), threshold))
+    rows = materialize(inter.join(sizes, ITEM), "sized_interactions").withColumn("_cls", _size_class(F.col("n"), threshold))
     left = rows.select(USER, F.col(ITEM).alias("_l"), F.col("n").alias("_nl"), F.col("_cls").alias("_j"))
     right = rows.select(USER, F.col(ITEM).alias("_r"), F.col("n").alias("_nr"), F.col("_cls").alias("_cr"),
                         F.explode(F.array(F.col("_cls"), F.col("_cls") - 1)).alias("_j"))
@@ -179,7 +180,7 @@ def exact_similar_items(inter: DataFrame, threshold: float = 0.5) -> DataFrame:
 def jaccard_scores(pairs: DataFrame, inter: DataFrame) -> DataFrame:
     """Exact Jaccard for given canonical pairs (item_a, item_b, ...): adds n_common, n_union and
     similarity (null when neither item has a rater). Other pair columns are kept."""
-    inter = inter.select(USER, ITEM).distinct()
+    inter = materialize(inter.select(USER, ITEM).distinct(), "interactions")
     sizes = inter.groupBy(ITEM).agg(F.count(F.lit(1)).alias("n"))
     sized = (pairs.join(sizes.select(F.col(ITEM).alias("item_a"), F.col("n").alias("n_a")), "item_a", "left")
              .join(sizes.select(F.col(ITEM).alias("item_b"), F.col("n").alias("n_b")), "item_b", "left")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelsim.functions.numeric import RATING_SCALE
 from reelsim.operators.indexing import dense_index, row_positions
+from reelsim.session import materialize
 
 USER, ITEM, KEY = "user_id", "item_id", ["user_id", "item_id"]
 
@@ -120,7 +121,7 @@ def corated_user_pairs(train: DataFrame) -> DataFrame:
     user outside the hot title and are found by a self-join on item restricted to those
     users on one side.
     """
-    inter = train.select(*KEY).distinct()
+    inter = materialize(train.select(*KEY).distinct(), "interactions")
     sizes = inter.groupBy(ITEM).agg(F.count(F.lit(1)).alias("n"))
     item_pairs = sizes.agg(F.coalesce(F.sum(F.col("n") * (F.col("n") - 1) / 2), F.lit(0)).cast("long")
                            .alias("n_item_pairs"))

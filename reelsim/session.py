@@ -54,3 +54,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one materialised table."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` once as parquet under the checkpoint root and return the written table.
+
+    Used where a derived table feeds several branches of one plan: the branches read a
+    columnar copy instead of recomputing it (adaptive execution does not always reuse the
+    exchange), and the lineage is cut, so a lost executor does not repeat the work.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
