@@ -130,13 +130,8 @@ def _similar_items_step(root: str, threshold: float, num_hashes: int, bands: int
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prior_inter = None
         versions = [v for v in snapshots.committed_versions(spark, inter_root) if v < batch_id]
-        if versions:
-            prior_inter = spark.read.parquet(*[snapshots.version_path(inter_root, v) for v in versions])
-        keys = batch.select(*KEY).distinct()
-        new = keys if prior_inter is None else keys.join(prior_inter, KEY, "left_anti")
-        new = new.persist()
+        new = batch.select(*KEY).distinct().persist()
         try:
             if new.isEmpty():
                 return
@@ -176,8 +171,12 @@ def _similar_items_step(root: str, threshold: float, num_hashes: int, bands: int
 
 def start_similar_items(stream: DataFrame, target: str, checkpoint: str, threshold: float = 0.5,
                         num_hashes: int = 8, bands: int = 4, available_now: bool = True) -> StreamingQuery:
-    """Keep the LSH similar-items table under ``target``/similar current as raters arrive."""
-    keys = stream.select(*KEY)
+    """Keep the LSH similar-items table under ``target``/similar current as raters arrive.
+
+    (user, item) keys are de-duplicated by the stream's own state, so each micro-batch
+    sees only keys it has not seen before, without scanning the stored interactions.
+    """
+    keys = stream.select(*KEY).dropDuplicates(KEY)
     writer = keys.writeStream.queryName("similar_items").outputMode("append") \
         .option("checkpointLocation", checkpoint).foreachBatch(_similar_items_step(target, threshold, num_hashes, bands))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
