@@ -3,11 +3,15 @@
 Verbatim repeats share every column, loaded_at included, so they are dropped by a
 streaming deduplication whose state is bounded by a watermark on loaded_at (or on ts
 for the event-time job). Results are merged per micro-batch into versioned snapshot
-tables (see snapshots.py). Every job takes a checkpoint folder and resumes from it.
+tables (see snapshots.py). Every job takes a checkpoint folder and resumes from it, and a ``state_partitions``
+count for its stateful operators (the session's shuffle partition count when None),
+which the checkpoint fixes on the first start.
 """
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -44,25 +48,50 @@ def _upsert(key: list[str], root: str):
     return merge
 
 
-def _start(df: DataFrame, name: str, checkpoint: str, fn, available_now: bool) -> StreamingQuery:
+@contextmanager
+def _state_partitions(spark: SparkSession, n: int | None):
+    """Start a stream with ``n`` state partitions. A stream fixes its state partition count in
+    its checkpoint on the first start, and copies the session settings when it starts, so
+    the session's own setting is restored right after."""
+    if not n:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
+def _launch(writer, spark: SparkSession, available_now: bool, state_partitions: int | None) -> StreamingQuery:
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    with _state_partitions(spark, state_partitions):
+        return writer.start()
+
+
+def _start(df: DataFrame, name: str, checkpoint: str, fn, available_now: bool,
+           state_partitions: int | None = None) -> StreamingQuery:
     writer = df.writeStream.queryName(name).outputMode("update").option("checkpointLocation", checkpoint) \
         .foreachBatch(fn)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _launch(writer, df.sparkSession, available_now, state_partitions)
 
 
 def start_item_rating_stats(stream: DataFrame, target: str, checkpoint: str, dedupe_delay: str = "1 day",
-                            available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Running n_ratings, mean_rating and last_loaded_at per item over distinct non-null ratings."""
     rated = (stream.where(F.col("rating").isNotNull()).withWatermark("loaded_at", dedupe_delay)
              .dropDuplicates(RATING_COLUMNS))
     stats = rated.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating"),
                                          F.max("loaded_at").alias("last_loaded_at"))
-    return _start(stats, "item_rating_stats", checkpoint, _upsert(["item_id"], target), available_now)
+    return _start(stats, "item_rating_stats", checkpoint, _upsert(["item_id"], target), available_now,
+                  state_partitions)
 
 
 def start_daily_rating_counts(stream: DataFrame, target: str, checkpoint: str, lateness: str = "181 days",
-                              late_after_seconds: int = 86400, available_now: bool = True) -> StreamingQuery:
+                              late_after_seconds: int = 86400, available_now: bool = True,
+                              state_partitions: int | None = None) -> StreamingQuery:
     """Per UTC day of ts: n_rows (distinct rows), n_rated, mean_rating and n_late, with
     one-day event-time windows that late rows keep updating until the watermark passes."""
     rows = stream.where(F.col("ts").isNotNull()).withWatermark("ts", lateness).dropDuplicates(RATING_COLUMNS)
@@ -72,7 +101,7 @@ def start_daily_rating_counts(stream: DataFrame, target: str, checkpoint: str, l
         F.count(F.when(late, 1)).alias("n_late"))
     out = daily.select(F.date_from_unix_date(F.floor(F.unix_micros(F.col("w.start")) / F.lit(DAY_MICROS)).cast("int"))
                        .alias("day"), "n_rows", "n_rated", "mean_rating", "n_late")
-    return _start(out, "daily_rating_counts", checkpoint, _upsert(["day"], target), available_now)
+    return _start(out, "daily_rating_counts", checkpoint, _upsert(["day"], target), available_now, state_partitions)
 
 
 def _latest_merge(root: str):
@@ -109,14 +138,13 @@ def _latest_merge(root: str):
 
 
 def start_latest_ratings(stream: DataFrame, target: str, checkpoint: str, dedupe_delay: str = "1 day",
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
     """Upsert every micro-batch of distinct non-null ratings into the current-rating table."""
     versions = (stream.where(F.col("rating").isNotNull()).withWatermark("loaded_at", dedupe_delay)
                 .dropDuplicates(RATING_COLUMNS))
     writer = versions.writeStream.queryName("latest_ratings").outputMode("append") \
         .option("checkpointLocation", checkpoint).foreachBatch(_latest_merge(target))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _launch(writer, stream.sparkSession, available_now, state_partitions)
 
 
 def _similar_items_step(root: str, threshold: float, num_hashes: int, bands: int):
@@ -170,7 +198,8 @@ def _similar_items_step(root: str, threshold: float, num_hashes: int, bands: int
 
 
 def start_similar_items(stream: DataFrame, target: str, checkpoint: str, threshold: float = 0.5,
-                        num_hashes: int = 8, bands: int = 4, available_now: bool = True) -> StreamingQuery:
+                        num_hashes: int = 8, bands: int = 4, available_now: bool = True,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Keep the LSH similar-items table under ``target``/similar current as raters arrive.
 
     (user, item) keys are de-duplicated by the stream's own state, so each micro-batch
@@ -179,8 +208,7 @@ def start_similar_items(stream: DataFrame, target: str, checkpoint: str, thresho
     keys = stream.select(*KEY).dropDuplicates(KEY)
     writer = keys.writeStream.queryName("similar_items").outputMode("append") \
         .option("checkpointLocation", checkpoint).foreachBatch(_similar_items_step(target, threshold, num_hashes, bands))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    return _launch(writer, stream.sparkSession, available_now, state_partitions)
 
 
 def read_result(spark: SparkSession, target: str, schema: str) -> DataFrame:
