@@ -87,7 +87,7 @@ def lsh_candidates(bands_df: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("int").alias("n_bands"))
 
 
-def _pruned_band_pairs(bands_df: DataFrame, threshold: float, probe_df: DataFrame | None = None) -> DataFrame:
+def band_pairs(bands_df: DataFrame, threshold: float, probe_df: DataFrame | None = None) -> DataFrame:
     """Distinct candidate pairs (item_a < item_b, with sizes n_a, n_b) whose sizes allow
     Jaccard >= threshold; the size class is part of the join key. With ``probe_df``, only
     pairs with at least one item of ``probe_df`` are formed (incremental maintenance)."""
@@ -147,7 +147,7 @@ def similar_items(inter: DataFrame, threshold: float = 0.5, num_hashes: int = 8,
     repeats change nothing."""
     inter = materialize(inter.select(USER, ITEM).distinct(), "interactions")
     sig = signatures_with_sizes(inter, num_hashes, family, seed)
-    pairs = _pruned_band_pairs(lsh_bands(sig, num_hashes, bands), threshold)
+    pairs = band_pairs(lsh_bands(sig, num_hashes, bands), threshold)
     scored = _with_jaccard(shared_rater_counts(pairs, inter))
     return scored.where(F.col("similarity") >= threshold).select("item_a", "item_b", "similarity")
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsim.session import scratch_path
+from reelsim.session import materialize
 
 RATING_COLUMNS = ["user_id", "item_id", "rating", "ts", "loaded_at"]
 KEY = ["user_id", "item_id"]
@@ -54,12 +54,12 @@ class RatingData:
     the distinct test pairs and ``train`` the training split.
     """
 
-    def __init__(self, ratings: DataFrame, test_pairs: DataFrame):
+    def __init__(self, ratings: DataFrame, test_pairs: DataFrame, train: DataFrame | None = None):
         self.ratings = ratings
         self.test_pairs = test_pairs
         self.keys = rated_keys(ratings)
         self.pairs = distinct_pairs(test_pairs)
-        self.train = holdout_split(self.keys, self.pairs)
+        self.train = holdout_split(self.keys, self.pairs) if train is None else train
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> "RatingData":
@@ -72,10 +72,4 @@ class RatingData:
         reading a written columnar table is cheaper than recomputing the split, and it
         cuts the lineage, so a lost executor never re-runs the deduplication.
         """
-        spark = self.train.sparkSession
-        path = scratch_path(spark, "training")
-        self.train.write.parquet(path)
-        out = RatingData.__new__(RatingData)
-        out.ratings, out.test_pairs, out.keys, out.pairs = self.ratings, self.test_pairs, self.keys, self.pairs
-        out.train = spark.read.parquet(path)
-        return out
+        return RatingData(self.ratings, self.test_pairs, materialize(self.train, "training"))

@@ -181,7 +181,7 @@ def _similar_items_step(root: str, threshold: float, num_hashes: int, bands: int
             sig = spark.read.parquet(snapshots.version_path(sig_root, batch_id))
             all_bands = lsh.lsh_bands(sig, num_hashes, bands)
             touched = all_bands.join(delta.select("item_id"), "item_id", "left_semi")
-            pairs = lsh._pruned_band_pairs(all_bands, threshold, probe_df=touched)
+            pairs = lsh.band_pairs(all_bands, threshold, probe_df=touched)
             fresh = lsh.verified_pairs(pairs, all_inter, threshold)
             prev_sim = snapshots.read_before(spark, sim_root, batch_id)
             if prev_sim is None:
