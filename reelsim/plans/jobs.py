@@ -14,6 +14,7 @@ from reelsim.operators import als, evaluate, item_cf, lsh, profiles, quality, us
 from reelsim.sources import rating_lines as rl
 from reelsim.sources import similarity_lines as sl
 from reelsim.sources import text
+from reelsim.session import materialize
 from reelsim.sources.tables import RatingData, interactions, load_table, rated_keys
 
 KEY = ["user_id", "item_id"]
@@ -369,10 +370,12 @@ def _all_models(spark, d, data: RatingData, with_als: bool = False) -> dict[str,
     lsh_sims = lsh.similar_items(train.select(*KEY)).persist()
     exact_sims = lsh.exact_similar_items(train.select(*KEY))
     file_sims = sl.read_similarities(load_table(spark, d, "similarity_lines"))
+    neighbors = materialize(user_cf.scored_neighbors(train, pairs), "user_neighbors")
     models = {
-        "user_cf_top10": user_cf.predict_user_cf(train, pairs, k=10),
-        "user_cf_all_neighbors": user_cf.predict_user_cf(train, pairs, k=None),
-        "user_cf_negative_offsets": user_cf.predict_user_cf(train, pairs, k=10, allow_negative_offset=True),
+        "user_cf_top10": user_cf.predict_user_cf(train, pairs, k=10, neighbors=neighbors),
+        "user_cf_all_neighbors": user_cf.predict_user_cf(train, pairs, k=None, neighbors=neighbors),
+        "user_cf_negative_offsets": user_cf.predict_user_cf(train, pairs, k=10, allow_negative_offset=True,
+                                                            neighbors=neighbors),
         "item_cf_lsh": item_cf.predict_item_cf(train, pairs, lsh_sims),
         "item_cf_exact": item_cf.predict_item_cf(train, pairs, exact_sims),
         "item_cf_from_file": item_cf.predict_item_cf(train, pairs, file_sims),

@@ -126,3 +126,12 @@ def test_item_cf_exact_matches_brute_force(case):
     _, want = brute(rows, pairs)
     sims = lsh.exact_similar_items(data.train.select("user_id", "item_id"))
     check(item_cf.predict_item_cf(data.train, data.pairs, sims), want)
+
+
+def test_shared_neighbors_give_the_same_predictions(case):
+    rows, pairs, data = case
+    neighbors = user_cf.scored_neighbors(data.train, data.pairs)
+    for k, allow in [(10, False), (None, False), (10, True)]:
+        want, _ = brute(rows, pairs, k=k, allow_negative=allow)
+        check(user_cf.predict_user_cf(data.train, data.pairs, k=k, allow_negative_offset=allow,
+                                      neighbors=neighbors), want)
