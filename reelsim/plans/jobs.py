@@ -51,115 +51,142 @@ def holdout_split_query(spark: SparkSession, d: str) -> DataFrame:
 
 
 def read_rating_lines_query(spark: SparkSession, d: str) -> DataFrame:
+    """Typed ratings from raw CSV export lines (headers, blanks and byte-order marks skipped)."""
     return rl.read_rating_lines(load_table(spark, d, "rating_lines"))
 
 
 def rating_line_rejects_query(spark: SparkSession, d: str) -> DataFrame:
+    """Export lines that cannot be read, with the first failing reason."""
     return rl.rating_line_rejects(load_table(spark, d, "rating_lines"))
 
 
 def rating_file_summary_query(spark: SparkSession, d: str) -> DataFrame:
+    """Per export file: header found, lines accepted, skipped and rejected."""
     return rl.rating_file_summary(load_table(spark, d, "rating_lines"))
 
 
 def ingest_rating_lines_query(spark: SparkSession, d: str) -> DataFrame:
+    """Typed ratings table keyed by (user, item) from the accepted export lines."""
     return rl.ingest_ratings(rl.read_rating_lines(load_table(spark, d, "rating_lines")))
 
 
 def read_similarities_query(spark: SparkSession, d: str) -> DataFrame:
+    """Canonical item pairs (low id first) from a raw similarity file, either id order."""
     return sl.read_similarities(load_table(spark, d, "similarity_lines"))
 
 
 def similarity_line_rejects_query(spark: SparkSession, d: str) -> DataFrame:
+    """Similarity lines that cannot be read, with the reason."""
     return sl.similarity_line_rejects(load_table(spark, d, "similarity_lines"))
 
 
 def export_similarities_query(spark: SparkSession, d: str) -> DataFrame:
+    """The similar-items result as numbered headerless text lines."""
     return text.similarity_lines_of(similar_items_query(spark, d))
 
 
 def export_predictions_query(spark: SparkSession, d: str) -> DataFrame:
+    """Top-10 user-based predictions as numbered headerless text lines."""
     return text.prediction_lines_of(user_cf_top10_query(spark, d))
 
 
 # ---------------------------------------------------------------- profiles and quality
 
 def entity_counts_query(spark, d):
+    """Rows, rated keys, users and items of the rating log."""
     return profiles.entity_counts(_ratings(spark, d))
 
 
 def approx_entity_counts_query(spark, d):
+    """Sketch estimates of distinct users and items (exact when small)."""
     return profiles.approx_entity_counts(_ratings(spark, d))
 
 
 def approx_item_raters_query(spark, d):
+    """Sketch estimate of distinct raters per item."""
     return profiles.approx_item_raters(_ratings(spark, d))
 
 
 def index_ids_query(spark, d):
+    """Dense zero-based indexes of user and item ids."""
     return profiles.index_ids(_ratings(spark, d))
 
 
 def user_item_sets_query(spark, d):
+    """Each user's sorted item set."""
     return profiles.user_item_sets(_ratings(spark, d))
 
 
 def item_user_sets_query(spark, d):
+    """Each item's sorted rater set."""
     return profiles.item_user_sets(_ratings(spark, d))
 
 
 def user_means_query(spark, d):
+    """Training mean and count per user."""
     return profiles.user_means(_data(spark, d).train)
 
 
 def item_means_query(spark, d):
+    """Training mean and count per item."""
     return profiles.item_means(_data(spark, d).train)
 
 
 def leave_one_out_means_query(spark, d):
+    """For each training rating, the user's mean over their other items."""
     return profiles.leave_one_out_means(_data(spark, d).train)
 
 
 def item_popularity_query(spark, d):
+    """Raters per item with share and rank."""
     return profiles.item_popularity(_ratings(spark, d))
 
 
 def ratings_per_user_distribution_query(spark, d):
+    """How many users rated exactly k items."""
     return profiles.ratings_per_user_distribution(_ratings(spark, d))
 
 
 def rating_value_counts_query(spark, d):
+    """Every stored rating value with its count and whether it is on the scale."""
     return profiles.rating_value_counts(_ratings(spark, d))
 
 
 def corated_user_pairs_query(spark, d):
+    """Size of the user-pair space that shares a training item."""
     return profiles.corated_user_pairs(_data(spark, d).train)
 
 
 def cold_items_query(spark, d):
+    """Catalogue items with no training rating."""
     data = _data(spark, d)
     return profiles.cold_items(load_table(spark, d, "movies"), data.train, data.pairs, data.ratings)
 
 
 def test_pair_coverage_query(spark, d):
+    """Per hold-out pair: known user, known item, warm, has a true rating."""
     data = _data(spark, d)
     return profiles.test_pair_coverage(data.test_pairs, data.train, data.keys)
 
 
 def validate_ratings_query(spark, d):
+    """Rating rows that break a rule, with the first rule broken."""
     _, quarantine = quality.validate_ratings(_ratings(spark, d), load_table(spark, d, "movies"))
     return quarantine
 
 
 def latest_ratings_query(spark, d):
+    """Current version per (user, item); later re-ratings win."""
     return quality.latest_ratings(_ratings(spark, d))
 
 
 def duplicate_ratings_report_query(spark, d):
+    """Verbatim repeats and conflicting re-ratings in the log."""
     return quality.duplicate_ratings_report(_ratings(spark, d))
 
 
 def late_ratings_query(spark, d):
+    """Rows that reached the log more than a day after they were given."""
     return quality.late_ratings(_ratings(spark, d))
 
 
@@ -171,14 +198,17 @@ def similar_items_query(spark, d):
 
 
 def similar_items_ten_bands_query(spark, d):
+    """The same with 10 hashes in 10 single-hash bands."""
     return lsh.similar_items(interactions(_ratings(spark, d)), num_hashes=10, bands=10)
 
 
 def similar_items_shift_hash_query(spark, d):
+    """The same with cyclic-shift hashes over users' ranks."""
     return lsh.similar_items(interactions(_ratings(spark, d)), family="shift")
 
 
 def similar_items_random_hashes_query(spark, d):
+    """The same with random universal hashes."""
     return lsh.similar_items(interactions(_ratings(spark, d)), family="random", seed=7)
 
 
@@ -194,22 +224,27 @@ def similar_items_from_lines_query(spark, d):
 
 
 def exact_similar_items_query(spark, d):
+    """Every pair with Jaccard >= 0.5, without hashing."""
     return lsh.exact_similar_items(interactions(_ratings(spark, d)))
 
 
 def minhash_signatures_query(spark, d):
+    """Per item, the minimum of each of 8 affine hashes over its raters."""
     return lsh.minhash_signatures(interactions(_ratings(spark, d)))
 
 
 def lsh_bands_query(spark, d):
+    """Each item's signature cut into 4 bands of 2 values."""
     return lsh.lsh_bands(lsh.minhash_signatures(interactions(_ratings(spark, d))))
 
 
 def lsh_candidates_query(spark, d):
+    """Distinct item pairs equal on at least one whole band, with the number of such bands."""
     return lsh.lsh_candidates(lsh.lsh_bands(lsh.minhash_signatures(interactions(_ratings(spark, d)))))
 
 
 def jaccard_scores_query(spark, d):
+    """Exact Jaccard of the pairs listed in a similarity file."""
     pairs = sl.read_similarities(load_table(spark, d, "similarity_lines")).withColumnRenamed(
         "similarity", "file_similarity")
     return lsh.jaccard_scores(pairs, interactions(_ratings(spark, d))).select(
@@ -217,11 +252,13 @@ def jaccard_scores_query(spark, d):
 
 
 def lsh_quality_query(spark, d):
+    """Precision and recall of LSH against the exact pairs."""
     inter = interactions(_ratings(spark, d)).persist()
     return evaluate.lsh_quality(lsh.similar_items(inter), lsh.exact_similar_items(inter))
 
 
 def lsh_config_comparison_query(spark, d):
+    """Candidates, found pairs and recall of three hash and band settings."""
     inter = interactions(_ratings(spark, d)).persist()
     truth = lsh.exact_similar_items(inter).agg(F.count(F.lit(1)).alias("_truth"))
     settings = [("affine_8x4", 8, 4, "affine"), ("affine_10x10", 10, 10, "affine"), ("shift_8x4", 8, 4, "shift")]
@@ -240,37 +277,44 @@ def lsh_config_comparison_query(spark, d):
 # ---------------------------------------------------------------- user-based CF
 
 def neighbor_pairs_query(spark, d):
+    """The (test user, other rater of the test item) pairs whose weight is needed."""
     data = _data(spark, d)
     return user_cf.neighbor_pairs(data.train, data.pairs)
 
 
 def user_pearson_query(spark, d):
+    """Pearson weights over co-rated training items for the needed user pairs."""
     data = _model_data(spark, d)
     needed = user_cf.neighbor_pairs(data.train, data.pairs)
     return user_cf.user_pearson(data.train, needed)
 
 
 def top_neighbors_query(spark, d):
+    """The 10 most similar positively weighted raters kept per hold-out pair."""
     data = _model_data(spark, d)
     return user_cf.top_neighbors(data.train, data.pairs, k=10)
 
 
 def user_cf_top10_query(spark, d):
+    """User mean plus the weighted deviation of the 10 most similar raters."""
     data = _model_data(spark, d)
     return user_cf.predict_user_cf(data.train, data.pairs, k=10)
 
 
 def user_cf_all_neighbors_query(spark, d):
+    """The same over every positively correlated rater."""
     data = _model_data(spark, d)
     return user_cf.predict_user_cf(data.train, data.pairs, k=None)
 
 
 def user_cf_negative_offsets_query(spark, d):
+    """Top-10 user CF that keeps negative offsets."""
     data = _model_data(spark, d)
     return user_cf.predict_user_cf(data.train, data.pairs, k=10, allow_negative_offset=True)
 
 
 def user_cf_diagnostics_query(spark, d):
+    """How user-CF predictions were reached: branches, clamps, cold items."""
     data = _model_data(spark, d)
     preds = user_cf.predict_user_cf_detailed(data.train, data.pairs, k=10)
     items = data.train.select("item_id").distinct().withColumn("_seen", F.lit(True))
@@ -284,15 +328,18 @@ def user_cf_diagnostics_query(spark, d):
 
 
 def prediction_errors_query(spark, d):
+    """Top-10 user-CF predictions with their true rating and absolute error."""
     data = _model_data(spark, d)
     return evaluate.prediction_errors(user_cf.predict_user_cf(data.train, data.pairs, k=10), data.keys)
 
 
 def rmse_query(spark, d):
+    """Count and RMSE of top-10 user-CF predictions with a true rating."""
     return evaluate.rmse(prediction_errors_query(spark, d))
 
 
 def error_histogram_query(spark, d):
+    """Five absolute-error buckets of top-10 user-CF predictions."""
     return evaluate.error_histogram(prediction_errors_query(spark, d))
 
 
@@ -303,33 +350,39 @@ def _training_similarities(data: RatingData) -> DataFrame:
 
 
 def item_cf_lsh_query(spark, d):
+    """Item CF with similarities found by LSH over training rows."""
     data = _model_data(spark, d)
     return item_cf.predict_item_cf(data.train, data.pairs, _training_similarities(data))
 
 
 def item_cf_exact_query(spark, d):
+    """Item CF with exact Jaccard similarities over training raters."""
     data = _model_data(spark, d)
     return item_cf.predict_item_cf(data.train, data.pairs, lsh.exact_similar_items(data.train.select(*KEY)))
 
 
 def item_cf_from_file_query(spark, d):
+    """Item CF with similarities read from the raw similarity file."""
     data = _model_data(spark, d)
     sims = sl.read_similarities(load_table(spark, d, "similarity_lines"))
     return item_cf.predict_item_cf(data.train, data.pairs, sims)
 
 
 def item_cf_top_k_query(spark, d):
+    """Item CF over the 10 most similar rated items."""
     data = _model_data(spark, d)
     return item_cf.predict_item_cf(data.train, data.pairs, _training_similarities(data), k=10)
 
 
 def item_neighbors_query(spark, d):
+    """The user's rated items with a stored similarity to the target item."""
     data = _data(spark, d)
     sims = sl.read_similarities(load_table(spark, d, "similarity_lines"))
     return item_cf.item_neighbors(data.train, data.pairs, sims)
 
 
 def item_cf_diagnostics_query(spark, d):
+    """How item-CF predictions were reached, per similarity source."""
     data = _model_data(spark, d)
     truth = data.keys.select(*KEY).withColumn("_truth", F.lit(True))
     exact = item_cf.predict_item_cf(data.train, data.pairs, lsh.exact_similar_items(data.train.select(*KEY)))
@@ -354,12 +407,14 @@ def als_predictions_query(spark, d):
 
 
 def tune_als_query(spark, d):
+    """Validation RMSE over a rank x regularisation grid."""
     data = _model_data(spark, d)
     table, _, _ = als.tune_als(data.train)
     return table
 
 
 def mean_baselines_query(spark, d):
+    """Hold-out RMSE of the global, user and item means."""
     data = _data(spark, d)
     return evaluate.mean_baselines(data.train, data.pairs, data.keys)
 
