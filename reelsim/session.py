@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "reelsim",
@@ -66,3 +68,24 @@ def materialize(df, name: str):
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """A ``materialize`` whose tables are removed at the end of the ``with`` block.
+
+    What is returned from the block must no longer read them: checkpoint it first.
+    """
+    made: list[str] = []
+
+    def write(df: DataFrame, name: str) -> DataFrame:
+        made.append(scratch_path(spark, name))
+        df.write.parquet(made[-1])
+        return spark.read.parquet(made[-1])
+
+    try:
+        yield write
+    finally:
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
