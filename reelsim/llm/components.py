@@ -1,0 +1,36 @@
+"""Connected components of a link table, by star contraction over DataFrames."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelsim.session import checkpoint_root
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of ``links`` (a, b: long); a component is named by its smallest node.
+
+    Each round hangs the larger neighbours of a node on its smallest neighbour, then the
+    smaller ones, until only stars are left; the number of rounds grows with the logarithm
+    of a chain's length. Links stay distributed and are checkpointed between rounds. Links
+    with a null end or between a node and itself add nothing.
+    """
+    checkpoint_root(links.sparkSession)
+    edges = (links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct().checkpoint())
+    state = _state(edges)
+    while True:
+        both = edges.union(edges.select("v", "u"))
+        low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        large = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v").distinct()
+        low = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(low, "u").select(F.explode(F.array(F.struct("u", "m"), F.struct(F.col("v").alias("u"), "m"))).alias("e"))
+        edges = small.select(F.col("e.u").alias("u"), F.col("e.m").alias("v")).where("u <> v").distinct().checkpoint()
+        before, state = state, _state(edges)
+        if state == before:
+            break
+    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(edges.select("v", "v").distinct())
+
+
+def _state(edges: DataFrame) -> tuple:
+    return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first())
