@@ -72,9 +72,9 @@ def build_trees(counts: list[tuple[str, bytes, int, int]], languages: list[str],
     column = {language: i for i, language in enumerate(languages)}
     for language, context, byte, n in counts:
         table[number[context], symbol[byte], column[language]] = n
-    # Symbol 0 stands for all bytes never seen; each byte has an equal share of order -1.
+    # Symbol 0 stands for all bytes never seen, which share its probability; at order -1 all bytes have the same.
     uniform = np.full((width, len(languages)), 1 / 256)
-    uniform[0] = (256 - len(seen)) / 256 or 1 / 256
+    uniform[0] = (256 - len(seen)) / 256
     chance = np.zeros_like(table)
     for context, i in number.items():
         shorter = chance[number[context[1:]]] if context else uniform
@@ -84,6 +84,7 @@ def build_trees(counts: list[tuple[str, bytes, int, int]], languages: list[str],
         escape = np.where(total > 0, kinds / np.maximum(total + kinds, 1), 1)
         left = rest.sum(axis=0)
         chance[i] = here / np.maximum(total + kinds, 1) + escape * rest / np.where(left > 0, left, 1)
+    chance[:, 0] /= max(1, 256 - len(seen))
     bits = -np.log2(np.maximum(chance, 1e-12)).astype(np.float32)
     return ContextTrees(languages, order, symbol, child.astype(np.int32), bits.reshape(nodes * width, len(languages)))
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsim.llm import language_id, line_dedup, packing, passage_dedup, quality_classifier, quality_rules, simhash, topk_search, url_filters
+from reelsim.llm import language_id, line_dedup, packing, passage_dedup, quality_classifier, quality_rules, simhash, subwords, topk_search, url_filters
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -31,6 +31,12 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
     return line_dedup.drop_repeated_lines(_table(spark, data_dir, "documents")).select("doc_id", "text", "removed_lines")
 
 
+def subword_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's subword ids, by the 32k BPE model in the folder TOKENIZER_DIR, and the text decoded from them."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return subwords.decode_ids(subwords.encode_texts(_table(spark, data_dir, "documents"), model), model)
+
+
 QUALITY_THRESHOLD = 0.3
 
 
