@@ -12,6 +12,8 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
+os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [ROOT, os.environ.get("PYTHONPATH")]))  # for Python workers
+
 
 @pytest.fixture(scope="session")
 def spark():
