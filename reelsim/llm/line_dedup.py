@@ -6,10 +6,13 @@ corpus keep their first occurrence; the lines covered by later ones are merged a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelsim.llm.expressions import once
+
 WINDOW_LINES = 3
+_FILLED = r"[^ \x09-\x0D]"
 
 
 def _windows(rows: DataFrame) -> DataFrame:
@@ -18,7 +21,7 @@ def _windows(rows: DataFrame) -> DataFrame:
     # Two hashes: at 64 bits alone, a corpus of billions of lines has accidental matches.
     hashes = lambda i: F.struct(F.xxhash64(line(i, 0), line(i, 1), line(i, 2)).alias("h1"),
                                 F.xxhash64(F.lit(1), line(i, 2), line(i, 1), line(i, 0)).alias("h2"), i.alias("at"))
-    return (rows.select("doc_id", F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^ \x09-\x0D]")).alias("lines"))
+    return (rows.select("doc_id", F.filter(F.split("text", "\n"), lambda x: x.rlike(_FILLED)).alias("lines"))
             .where(F.size("lines") >= WINDOW_LINES)
             .select("doc_id", F.explode(F.transform(F.sequence(F.lit(0), F.size("lines") - WINDOW_LINES), hashes)).alias("w"))
             .select("w.h1", "w.h2", "doc_id", "w.at"))
@@ -43,11 +46,13 @@ def drop_repeated_lines(documents: DataFrame, id_column: str = "doc_id", text_co
     covered = (later.groupBy("doc_id").agg(F.collect_set("at").alias("starts"))
                .select(F.col("doc_id").alias("covered_doc"), F.array_distinct(F.flatten(F.transform(
                    "starts", lambda at: F.sequence(at, at + WINDOW_LINES - 1)))).alias("covered")))
-    joined = (rows.join(covered, rows["doc_id"] == covered["covered_doc"], "left")
-              .withColumn("lines", F.when(F.col("covered").isNotNull(), F.split("text", "\n"))))
-    filled = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: F.get("lines", i).rlike(r"[^ \x09-\x0D]"))
-    joined = joined.withColumn("filled", filled)
-    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.transform("covered", lambda k: F.get("filled", k)))
-    text = F.when(F.col("covered").isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n"))
+    joined = rows.join(covered, rows["doc_id"] == covered["covered_doc"], "left")
+
+    def rest(lines: Column) -> Column:
+        places = F.sequence(F.lit(0), F.size(lines) - 1)
+        removed = once(F.filter(places, lambda i: F.get(lines, i).rlike(_FILLED)), lambda filled: F.transform("covered", lambda k: F.get(filled, k)))
+        return F.array_join(F.transform(F.array_except(places, removed), lambda i: F.get(lines, i)), "\n")
+
+    text = F.when(F.col("covered").isNull(), F.col("text")).otherwise(once(F.split("text", "\n"), rest))
     return (joined.select(F.col("row").withField(f"`{text_column}`", text).withField("removed_lines", F.coalesce(F.size("covered"), F.lit(0))).alias("row"))
             .select("row.*"))
