@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelsim.llm.expressions import once
+
 _GAP = r"[ \x09-\x0D]+"
 _SYMBOLS = r"[^#*$%&|<>]+"
 
@@ -46,22 +48,32 @@ def with_counts(documents: DataFrame, text_column: str = "text") -> DataFrame:
     """
     text = F.coalesce(F.col(text_column), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^ \x09-\x0D]"))
-    counted = documents.withColumns({"_words": F.array_remove(F.split(text, _GAP), ""), "_lines": lines,
-                                     "n_symbols": F.length(F.regexp_replace(text, _SYMBOLS, "")).cast("long")})
-    window_hash = lambda i: F.xxhash64(F.get("_words", i), F.get("_words", i + 1), F.get("_words", i + 2))
-    counted = counted.withColumns({
-        "n_words": F.size("_words").cast("long"), "word_chars": F.length(F.array_join("_words", "")).cast("long"),
-        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "_windows": F.when(F.size("_words") > 3, F.transform(F.sequence(F.lit(0), F.size("_words") - 3), window_hash)),
-    }).drop("_words", "_lines")
+    counts = once(F.array_remove(F.split(text, _GAP), ""), lambda words: F.struct(
+        F.size(words).cast("long").alias("n_words"), F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+        _repeated_words(words).alias("n_repeat_words")))
+    return (documents.withColumns({
+        "_counts": counts, "n_symbols": F.length(F.regexp_replace(text, _SYMBOLS, "")).cast("long"),
+        "n_dup_lines": once(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long")})
+        .select("*", "_counts.*").drop("_counts"))
+
+
+def _repeated_words(words: Column) -> Column:
+    """How many words lie in a three-word window found twice or more."""
+    window = lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
+    windows = F.when(F.size(words) > 3, F.transform(F.sequence(F.lit(0), F.size(words) - 3), window))
+
+    def places(ordered: Column) -> Column:
+        same = lambda w, i: F.coalesce(w["h"] == F.get(ordered, i - 1)["h"], F.lit(False)) | F.coalesce(w["h"] == F.get(ordered, i + 1)["h"], F.lit(False))
+        return F.array_sort(F.transform(F.filter(ordered, same), lambda w: w["at"]))
+
+    def covered(at: Column) -> Column:
+        steps = F.transform(at, lambda x, i: F.least(F.lit(3), F.coalesce(F.get(at, i + 1) - x, F.lit(3))))
+        return F.aggregate(steps, F.lit(0).cast("long"), lambda total, n: total + n)
+
     # Texts without a repeated window, most of them, skip the sort.
-    repeats = F.size(F.array_distinct("_windows")) < F.size("_windows")
-    counted = counted.withColumn("_sorted", F.when(repeats, F.array_sort(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("at"))))))
-    same = lambda w, i: F.coalesce(w["h"] == F.get("_sorted", i - 1)["h"], F.lit(False)) | F.coalesce(w["h"] == F.get("_sorted", i + 1)["h"], F.lit(False))
-    counted = counted.withColumn("_at", F.array_sort(F.transform(F.filter("_sorted", same), lambda w: w["at"])))
-    covered = F.transform("_at", lambda at, i: F.least(F.lit(3), F.coalesce(F.get("_at", i + 1) - at, F.lit(3))))
-    total = F.aggregate(covered, F.lit(0).cast("long"), lambda total, n: total + n)
-    return counted.withColumn("n_repeat_words", F.coalesce(total, F.lit(0).cast("long"))).drop("_windows", "_sorted", "_at")
+    count = lambda w: F.when(F.size(F.array_distinct(w)) < F.size(w), once(once(F.sort_array(
+        F.transform(w, lambda h, i: F.struct(h.alias("h"), i.alias("at")))), places), covered))
+    return F.coalesce(once(windows, count), F.lit(0).cast("long"))
 
 
 def order_rules(counted: DataFrame, rules: list[Rule], sample_rows: int = 300) -> list[Rule]:
