@@ -111,7 +111,7 @@ def band_pairs(bands_df: DataFrame, threshold: float, probe_df: DataFrame | None
         F.least("_l", "_r").alias("item_a"), F.greatest("_l", "_r").alias("item_b"),
         F.when(F.col("_l") < F.col("_r"), F.col("_nl")).otherwise(F.col("_nr")).alias("n_a"),
         F.when(F.col("_l") < F.col("_r"), F.col("_nr")).otherwise(F.col("_nl")).alias("n_b"))
-    ratio_ok = F.least("n_a", "n_b") >= F.lit(threshold) * F.greatest("n_a", "n_b")
+    ratio_ok = F.least("n_a", "n_b") >= F.lit(threshold * (1 - 1e-9)) * F.greatest("n_a", "n_b")
     return canon.where(ratio_ok).distinct()
 
 
@@ -171,7 +171,7 @@ def exact_similar_items(inter: DataFrame, threshold: float = 0.5) -> DataFrame:
         F.least("_l", "_r").alias("item_a"), F.greatest("_l", "_r").alias("item_b"),
         F.when(F.col("_l") < F.col("_r"), F.col("_nl")).otherwise(F.col("_nr")).alias("n_a"),
         F.when(F.col("_l") < F.col("_r"), F.col("_nr")).otherwise(F.col("_nl")).alias("n_b"))
-    canon = canon.where(F.least("n_a", "n_b") >= F.lit(threshold) * F.greatest("n_a", "n_b"))
+    canon = canon.where(F.least("n_a", "n_b") >= F.lit(threshold * (1 - 1e-9)) * F.greatest("n_a", "n_b"))
     counted = canon.groupBy("item_a", "item_b", "n_a", "n_b").agg(F.count(F.lit(1)).alias("n_common"))
     return (_with_jaccard(counted).where(F.col("similarity") >= threshold)
             .select("item_a", "item_b", "similarity", "n_common"))

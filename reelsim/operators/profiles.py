@@ -21,18 +21,11 @@ def entity_counts(ratings: DataFrame) -> DataFrame:
     return rows.crossJoin(keys).crossJoin(users).crossJoin(items)
 
 
-def approx_entity_counts(ratings: DataFrame, rsd: float = 0.01, exact_below: int = 2000) -> DataFrame:
-    """Estimated distinct users and items by HyperLogLog++; an estimate under ``exact_below``
-    is replaced by the exact count, which is then cheap."""
-    est = ratings.agg(F.approx_count_distinct(USER, rsd).alias("n_users"),
-                      F.approx_count_distinct(ITEM, rsd).alias("n_items")).first()
-    out = {}
-    for name, col in (("n_users", USER), ("n_items", ITEM)):
-        if est[name] < exact_below:
-            out[name] = ratings.select(col).distinct().agg(F.count(F.lit(1)).alias(name))
-        else:
-            out[name] = ratings.sparkSession.createDataFrame([(int(est[name]),)], f"{name} bigint")
-    return out["n_users"].crossJoin(out["n_items"])
+def approx_entity_counts(ratings: DataFrame, log2_size: int = 13) -> DataFrame:
+    """Estimated distinct users and items from theta sketches, which are exact for up to about
+    half of 2^``log2_size`` ids."""
+    return ratings.agg(*[F.round(F.theta_sketch_estimate(F.theta_sketch_agg(column, log2_size))).cast("long").alias(name)
+                         for name, column in (("n_users", USER), ("n_items", ITEM))])
 
 
 def approx_item_raters(ratings: DataFrame, rsd: float = 0.02) -> DataFrame:

@@ -1,9 +1,8 @@
 """Streaming jobs over the rating log, read as arrival files in storage (loaded_at) order.
 
-Verbatim repeats share every column, loaded_at included, so they are dropped by a
-streaming deduplication whose state is bounded by a watermark on loaded_at (or on ts
-for the event-time job). Results are merged per micro-batch into versioned snapshot
-tables (see snapshots.py). Every job takes a checkpoint folder and resumes from it, and a ``state_partitions``
+The rating log job appends what arrives, and current ratings and item statistics are
+computed when read. Daily counts and similar items are merged per micro-batch into
+versioned snapshot tables (see snapshots.py). Every job takes a checkpoint folder and resumes from it, and a ``state_partitions``
 count for its stateful operators (the session's shuffle partition count when None),
 which the checkpoint fixes on the first start.
 """
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reelsim.operators import lsh
+from reelsim.operators.quality import latest_ratings
 from reelsim.sources.tables import KEY, RATING_COLUMNS
 from reelsim.streaming import snapshots
 
@@ -78,15 +78,39 @@ def _start(df: DataFrame, name: str, checkpoint: str, fn, available_now: bool,
     return _launch(writer, df.sparkSession, available_now, state_partitions)
 
 
-def start_item_rating_stats(stream: DataFrame, target: str, checkpoint: str, dedupe_delay: str = "1 day",
-                            available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
-    """Running n_ratings, mean_rating and last_loaded_at per item over distinct non-null ratings."""
-    rated = (stream.where(F.col("rating").isNotNull()).withWatermark("loaded_at", dedupe_delay)
-             .dropDuplicates(RATING_COLUMNS))
-    stats = rated.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating"),
-                                         F.max("loaded_at").alias("last_loaded_at"))
-    return _start(stats, "item_rating_stats", checkpoint, _upsert(["item_id"], target), available_now,
-                  state_partitions)
+def _append_distinct(root: str):
+    """foreachBatch function: add the batch's distinct rows to the table as one version."""
+    def append(batch: DataFrame, batch_id: int) -> None:
+        snapshots.write_version(batch.select(*RATING_COLUMNS).distinct(), root, batch_id)
+    return append
+
+
+def start_rating_log(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True,
+                     state_partitions: int | None = None) -> StreamingQuery:
+    """Append every arriving rating to the table under ``target``; a replayed batch replaces itself.
+
+    Nothing is held in state or dropped for being late. ``read_latest_ratings`` and
+    ``read_item_rating_stats`` give the current results over all rows so far.
+    """
+    return _start(stream, "rating_log", checkpoint, _append_distinct(target), available_now, state_partitions)
+
+
+def read_rating_log(spark: SparkSession, target: str) -> DataFrame:
+    """All rows appended so far; a row that arrived in several batches is there several times."""
+    paths = [snapshots.version_path(target, v) for v in snapshots.committed_versions(spark, target)]
+    return spark.read.schema(RATING_SCHEMA).parquet(*paths) if paths else spark.createDataFrame([], RATING_SCHEMA)
+
+
+def read_latest_ratings(spark: SparkSession, target: str) -> DataFrame:
+    """Current rating and number of versions per (user, item), whatever the order of arrival."""
+    return latest_ratings(read_rating_log(spark, target))
+
+
+def read_item_rating_stats(spark: SparkSession, target: str) -> DataFrame:
+    """n_ratings, mean_rating and last_loaded_at per item over distinct non-null ratings."""
+    rated = read_rating_log(spark, target).where(F.col("rating").isNotNull()).distinct()
+    return rated.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_ratings"), F.avg("rating").alias("mean_rating"),
+                                        F.max("loaded_at").alias("last_loaded_at"))
 
 
 def start_daily_rating_counts(stream: DataFrame, target: str, checkpoint: str, lateness: str = "181 days",
@@ -104,49 +128,6 @@ def start_daily_rating_counts(stream: DataFrame, target: str, checkpoint: str, l
     return _start(out, "daily_rating_counts", checkpoint, _upsert(["day"], target), available_now, state_partitions)
 
 
-def _latest_merge(root: str):
-    """foreachBatch function: merge distinct versions into the keyed current-rating table.
-
-    The winning version is the larger (has ts, ts, loaded_at, rating) tuple, so an older
-    version arriving late never replaces a newer one; n_versions adds up distinct versions.
-    """
-    order = F.struct(F.col("ts").isNotNull().alias("has_ts"), "ts", "loaded_at", "rating")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            if batch.isEmpty():
-                return
-            fresh = batch.groupBy(*KEY).agg(F.max(order).alias("_nv"), F.count(F.lit(1)).alias("_nn"))
-            prev = snapshots.read_before(spark, root, batch_id)
-            if prev is None:
-                merged = fresh.select(*KEY, "_nv.rating", "_nv.ts", "_nv.loaded_at", F.col("_nn").alias("n_versions"))
-            else:
-                old = prev.select(*KEY, F.struct(F.col("ts").isNotNull().alias("has_ts"), "ts", "loaded_at",
-                                                 "rating").alias("_ov"), F.col("n_versions").alias("_on"))
-                both = old.join(fresh, KEY, "full_outer")
-                best = F.when(F.col("_ov").isNull(), F.col("_nv")).when(F.col("_nv").isNull(), F.col("_ov")) \
-                    .otherwise(F.greatest("_ov", "_nv"))
-                merged = both.select(*KEY, best.alias("_v"),
-                                     (F.coalesce("_on", F.lit(0)) + F.coalesce("_nn", F.lit(0))).alias("n_versions")) \
-                    .select(*KEY, "_v.rating", "_v.ts", "_v.loaded_at", "n_versions")
-            snapshots.write_version(merged, root, batch_id)
-        finally:
-            batch.unpersist()
-    return merge
-
-
-def start_latest_ratings(stream: DataFrame, target: str, checkpoint: str, dedupe_delay: str = "1 day",
-                         available_now: bool = True, state_partitions: int | None = None) -> StreamingQuery:
-    """Upsert every micro-batch of distinct non-null ratings into the current-rating table."""
-    versions = (stream.where(F.col("rating").isNotNull()).withWatermark("loaded_at", dedupe_delay)
-                .dropDuplicates(RATING_COLUMNS))
-    writer = versions.writeStream.queryName("latest_ratings").outputMode("append") \
-        .option("checkpointLocation", checkpoint).foreachBatch(_latest_merge(target))
-    return _launch(writer, stream.sparkSession, available_now, state_partitions)
-
-
 def _similar_items_step(root: str, threshold: float, num_hashes: int, bands: int):
     """foreachBatch function maintaining interactions, signatures and similar pairs.
 
@@ -217,7 +198,5 @@ def read_result(spark: SparkSession, target: str, schema: str) -> DataFrame:
     return latest if latest is not None else spark.createDataFrame([], schema)
 
 
-ITEM_STATS_SCHEMA = "item_id bigint, n_ratings bigint, mean_rating double, last_loaded_at timestamp"
 DAILY_SCHEMA = "day date, n_rows bigint, n_rated bigint, mean_rating double, n_late bigint"
-LATEST_SCHEMA = "user_id bigint, item_id bigint, rating double, ts timestamp, loaded_at timestamp, n_versions bigint"
 SIMILAR_SCHEMA = "item_a bigint, item_b bigint, similarity double"

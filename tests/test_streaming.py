@@ -33,16 +33,24 @@ def test_latest_ratings_never_go_back(spark, scratch_dir):
     older = (1, 10, 2.0, at(1), at(6))       # an older version that arrives later
     repeat = (2, 20, 3.0, at(2), at(2, 1))
     slices = [[newer, repeat], [repeat], [older, (2, 20, None, at(3), at(7))], [(3, 30, 1.0, None, at(8))]]
-    target = run_in_two_phases(spark, scratch_dir, rs.start_latest_ratings, slices)
-    got = {(r.user_id, r.item_id): (r.rating, r.n_versions) for r in rs.read_result(spark, target, rs.LATEST_SCHEMA).collect()}
+    target = run_in_two_phases(spark, scratch_dir, rs.start_rating_log, slices)
+    got = {(r.user_id, r.item_id): (r.rating, r.n_versions) for r in rs.read_latest_ratings(spark, target).collect()}
     assert got == {(1, 10): (4.0, 2), (2, 20): (3.0, 1), (3, 30): (1.0, 1)}
 
 
+def test_files_in_reverse_order_of_loading_lose_nothing(spark, scratch_dir):
+    ratings = load_table(spark, os.path.join(data_root(), "sf0.001"), "ratings").select(*RATING_COLUMNS)
+    rows = ratings.orderBy(F.desc("loaded_at")).collect()
+    slices = [rows[k * len(rows) // 4:(k + 1) * len(rows) // 4] for k in range(4)]
+    target = run_in_two_phases(spark, scratch_dir, rs.start_rating_log, slices)
+    assert sorted(map(repr, rs.read_latest_ratings(spark, target).collect())) == sorted(map(repr, quality.latest_ratings(ratings).collect()))
+
+
 def test_item_stats_count_repeats_once_across_batches(spark, scratch_dir):
     row = (1, 10, 4.0, at(1), at(1, 2))
     slices = [[row, (2, 10, 2.0, at(1), at(1, 3))], [row], [(3, 10, None, at(2), at(2))], [(4, 11, 5.0, at(3), at(3))]]
-    target = run_in_two_phases(spark, scratch_dir, rs.start_item_rating_stats, slices)
-    got = {r.item_id: (r.n_ratings, r.mean_rating) for r in rs.read_result(spark, target, rs.ITEM_STATS_SCHEMA).collect()}
+    target = run_in_two_phases(spark, scratch_dir, rs.start_rating_log, slices)
+    got = {r.item_id: (r.n_ratings, r.mean_rating) for r in rs.read_item_rating_stats(spark, target).collect()}
     assert got == {10: (2, 3.0), 11: (1, 5.0)}
 
 
