@@ -413,6 +413,18 @@ def tune_als_query(spark, d):
     return table
 
 
+def als_report_query(spark, d):
+    """Accuracy of ALS on the warm hold-out pairs with a true rating, for the default and the best tuned setting."""
+    data = _model_data(spark, d)
+    grid, tuned, tuned_maps = als.tune_als(data.train)
+    best = grid.where("is_best").first()
+    default, maps = als.train_als(data.train)
+    rows = [evaluate.accuracy(evaluate.prediction_errors(als.predict_als(model, ids, data.pairs), data.keys))
+            .select(F.lit(name).alias("model"), F.lit(rank).cast("int").alias("rank"), F.lit(reg).alias("reg"), "*")
+            for name, model, ids, rank, reg in (("default", default, maps, 10, 0.1), ("tuned", tuned, tuned_maps, best["rank"], best["reg"]))]
+    return rows[0].unionByName(rows[1])
+
+
 def mean_baselines_query(spark, d):
     """Hold-out RMSE of the global, user and item means."""
     data = _data(spark, d)

@@ -2,7 +2,9 @@
 
 import random
 
-from reelsim.operators import als, lsh, user_cf
+from conftest import data_root
+from reelsim.operators import als, evaluate, lsh, user_cf
+from reelsim.plans import jobs
 from reelsim.sources import rating_lines, similarity_lines
 
 
@@ -43,3 +45,13 @@ def test_best_setting_has_the_lowest_error(spark):
     table, _, _ = als.tune_als(spark.createDataFrame(rows, "user_id long, item_id long, rating double"), ranks=(2, 5), regs=(0.01, 1.0), max_iter=3, blocks=2)
     found = table.collect()
     assert [r.rmse for r in found if r.is_best] == [min(r.rmse for r in found)]
+
+
+def test_als_report_agrees_with_the_predictions(spark):
+    d = f"{data_root()}/sf0.001"
+    default, tuned = sorted(jobs.als_report_query(spark, d).collect(), key=lambda r: r.model)
+    data = jobs._data(spark, d)
+    errors = [r.abs_error for r in evaluate.prediction_errors(jobs.als_predictions_query(spark, d), data.keys).collect()]
+    assert (default.model, default.rank, default.reg, tuned.model) == ("default", 10, 0.1, "tuned")
+    assert default.n == tuned.n == len(errors) == sum(default[5:]) == sum(tuned[5:])
+    assert abs(default.rmse - (sum(e * e for e in errors) / len(errors)) ** 0.5) < 0.05
