@@ -12,15 +12,16 @@ the similarity, so its signature is one hash of all its words.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelsim.llm.arrow_text import mix, run_hashes, text_blocks
 from reelsim.llm.components import connected_components
+from reelsim.session import temporary_tables
 
 SHINGLE_WORDS = 5
 RUN_WORDS = 16
@@ -74,13 +75,16 @@ class Words:
 
 
 def _marks(raw: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
-    """Keys under which each paragraph and sentence run is looked up, with its text number and byte range."""
+    """Keys under which each paragraph and sentence run is looked up, with its text number and span.
+
+    ``whole`` tells the different paragraphs under one key apart; it is 0 for sentence
+    runs, which share a key only if they are equal.
+    """
     words = Words(raw, ends)
     parts = []
     first, last = words.sentence_runs()
     if len(first):
-        whole = run_hashes(words.hashes, first, last)
-        parts.append((whole, whole, first, last))
+        parts.append((run_hashes(words.hashes, first, last), np.zeros(len(first), np.uint64), first, last))
     first, last = words.paragraphs()
     if len(first):
         whole = run_hashes(words.hashes, first, last)
@@ -91,25 +95,38 @@ def _marks(raw: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
     key, whole, first, last = (np.concatenate(c) for c in zip(*parts)) if parts else (np.zeros(0, np.int64),) * 4
     text = words.text[first]
     return {"key": key.view(np.int64), "whole": whole.view(np.int64), "text": text,
-            "a": words.starts[first] - ends[text], "b": words.stops[last - 1] - ends[text]}
+            "span": _span(words.starts[first] - ends[text], words.stops[last - 1] - words.starts[first])}
+
+
+def _span(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """A byte range as one number, ordered by start; both parts are below 2**31."""
+    return start << 32 | size
+
+
+def _start(span: Column) -> Column:
+    return F.shiftright(span, 32)
+
+
+def _stop(span: Column) -> Column:
+    return _start(span) + span.bitwiseAND(F.lit(2**32 - 1))
 
 
 def _lookup_rows(rows: DataFrame) -> DataFrame:
-    """(key, whole, doc_id, a, b) of all paragraphs and sentence runs; a and b are byte positions."""
+    """(key, whole, doc_id, span) of all paragraphs and sentence runs."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, raw, ends in text_blocks(batches, "text"):
             if len(raw):
                 marks = _marks(raw, ends)
                 ids = batch.column("doc_id").take(pa.array(marks.pop("text")))
-                yield pa.RecordBatch.from_pydict({"key": marks["key"], "whole": marks["whole"], "doc_id": ids, "a": marks["a"], "b": marks["b"]})
+                yield pa.RecordBatch.from_pydict({"key": marks["key"], "whole": marks["whole"], "doc_id": ids, "span": marks["span"]})
 
-    return rows.select("doc_id", "text").mapInArrow(run, f"key long, whole long, doc_id {rows.schema['doc_id'].dataType.simpleString()}, a long, b long")
+    return rows.select("doc_id", "text").mapInArrow(run, f"key long, whole long, doc_id {rows.schema['doc_id'].dataType.simpleString()}, span long")
 
 
 def _shingles_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(doc_id, a, shingles): the distinct shingle hashes of the paragraphs in ``wanted`` (doc_id, a)."""
-    asked = wanted.groupBy("doc_id").agg(F.collect_set("a").alias("at"))
+    """(doc_id, span, shingles): the distinct shingle hashes of the paragraphs in ``wanted`` (doc_id, span)."""
+    asked = wanted.groupBy("doc_id").agg(F.collect_set("span").alias("at"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, raw, ends in text_blocks(batches, "text"):
@@ -119,16 +136,16 @@ def _shingles_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
                 continue
             asked_at = [set(at) for at in batch.column("at").to_pylist()]
             text = words.text[first]
-            place = words.starts[first] - ends[text]
-            chosen = np.array([p in asked_at[t] for t, p in zip(text.tolist(), place.tolist())])
-            first, last, text, place = first[chosen], last[chosen], text[chosen], place[chosen]
+            span = _span(words.starts[first] - ends[text], words.stops[last - 1] - words.starts[first])
+            chosen = np.array([s in asked_at[t] for t, s in zip(text.tolist(), span.tolist())])
+            first, last, text, span = first[chosen], last[chosen], text[chosen], span[chosen]
             if len(first):
                 shingles, starts = words.shingles(first, last)
-                yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id").take(pa.array(text)), "a": place,
+                yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id").take(pa.array(text)), "span": span,
                                                   "shingles": [np.unique(s.view(np.int64)) for s in np.split(shingles, starts[1:])]})
 
     return (rows.select("doc_id", "text").join(asked, "doc_id").select("doc_id", "text", "at")
-            .mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, a long, shingles array<long>"))
+            .mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, span long, shingles array<long>"))
 
 
 def drop_repeated_passages(documents: DataFrame, similarity: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -142,36 +159,43 @@ def drop_repeated_passages(documents: DataFrame, similarity: float = 0.8, id_col
     removed_bytes (in place of a column of that name). Null and short texts stay as they
     are, rows with a null id too. Rows that repeat an id count as one document.
     """
-    rows = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"), F.struct("*").alias("row"))
-    marks = _lookup_rows(rows.where("doc_id is not null"))
-    firsts = (marks.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "a", "b", "whole")).alias("first")).where("n > 1").drop("n"))
-    hits = (marks.join(firsts, "key").where((F.col("doc_id") != F.col("first.doc_id")) | (F.col("a") >= F.col("first.b")))
-            .select("doc_id", "a", "b", (F.col("whole") == F.col("first.whole")).alias("equal"), F.col("first.doc_id").alias("first_doc"),
-                    F.col("first.a").alias("first_a"), F.col("first.b").alias("first_b")).distinct().checkpoint())
-    equal = hits.where("equal").select("doc_id", "a", "b")
-
-    near = hits.where("not equal")
-    paragraphs = near.select("doc_id", "a", "b").union(near.select("first_doc", "first_a", "first_b")).distinct()
-    shingles = _shingles_of(rows, paragraphs).checkpoint()
-    pairs = (near.join(shingles, ["doc_id", "a"])
-             .join(shingles.select(F.col("doc_id").alias("first_doc"), F.col("a").alias("first_a"), F.col("shingles").alias("first_shingles")), ["first_doc", "first_a"]))
-    shared = F.size(F.array_intersect("shingles", "first_shingles"))
-    verified = pairs.where(shared >= F.lit(similarity) * (F.size("shingles") + F.size("first_shingles") - shared) - 1e-9)
-    node = lambda doc, a: F.xxhash64(doc, a)
-    groups = connected_components(verified.select(node("doc_id", "a").alias("a"), node("first_doc", "first_a").alias("b")))
-    members = paragraphs.join(groups, node("doc_id", "a") == F.col("node"))
-    kept = members.groupBy("component").agg(F.min(F.struct("doc_id", "a")).alias("kept"))
-    similar = members.join(kept, "component").where(F.struct("doc_id", "a") != F.col("kept")).select("doc_id", "a", "b")
-
-    spans = equal.union(similar).groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("a", "b"))).alias("spans")).withColumnRenamed("doc_id", "span_doc")
-    joined = rows.join(spans, rows["doc_id"] == spans["span_doc"], "left")
-    raw = F.encode("text", "UTF-8")
-    none = F.lit(b"")
+    rows = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
+    with temporary_tables(documents.sparkSession) as write:
+        repeats = _repeats(rows.where("doc_id is not null"), similarity, write)
+        spans = repeats.groupBy(F.col("doc_id").alias("span_doc")).agg(F.array_sort(F.collect_set("span")).alias("spans")).checkpoint()
+
+    joined = documents.select(F.col(id_column).alias("doc_id"), F.struct("*").alias("row")).join(spans, F.col("doc_id") == F.col("span_doc"), "left")
+    old = F.col("row").getField(text_column).cast("string")
+    raw = F.encode(old, "UTF-8")
     state = lambda end, out: F.struct(end.cast("long").alias("end"), out.alias("out"))
-    cut = F.aggregate("spans", state(F.lit(0), none), lambda s, x: state(
-        F.greatest(s["end"], x["b"]), F.when(x["a"] > s["end"], F.concat(s["out"], F.substring(raw, s["end"].cast("int") + 1, (x["a"] - s["end"]).cast("int")))).otherwise(s["out"])),
+    cut = F.aggregate("spans", state(F.lit(0), F.lit(b"")), lambda s, x: state(
+        F.greatest(s["end"], _stop(x)),
+        F.when(_start(x) > s["end"], F.concat(s["out"], F.substring(raw, s["end"].cast("int") + 1, (_start(x) - s["end"]).cast("int")))).otherwise(s["out"])),
         lambda s: F.decode(F.concat(s["out"], F.substring(raw, s["end"].cast("int") + 1, F.lit(2**31 - 1))), "UTF-8"))
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.trim(cut))
-    result = joined.withColumn("rest", text)
+    result = joined.withColumn("rest", F.when(F.col("spans").isNull(), old).otherwise(F.trim(cut)))
     return (result.select(F.col("row").withField(f"`{text_column}`", F.col("rest"))
-                          .withField("removed_bytes", F.coalesce(F.octet_length("text") - F.octet_length("rest"), F.lit(0))).alias("row")).select("row.*"))
+                          .withField("removed_bytes", F.coalesce(F.octet_length(old) - F.octet_length("rest"), F.lit(0))).alias("row")).select("row.*"))
+
+
+def _repeats(rows: DataFrame, similarity: float, write: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """(doc_id, span) of every passage that an earlier place already has; a span may come more than once."""
+    marks = _lookup_rows(rows)
+    firsts = marks.groupBy("key").agg(F.min(F.struct("doc_id", "span", "whole")).alias("first"))
+    different = F.col("whole") != F.col("first.whole")
+    hits = write(marks.join(firsts, "key")
+                 .where((F.col("doc_id") != F.col("first.doc_id")) | (_start(F.col("span")) >= _stop(F.col("first.span"))))
+                 .select("doc_id", "span", F.when(different, F.col("first.doc_id")).alias("first_doc"), F.when(different, F.col("first.span")).alias("first_span")),
+                 "passage-hits")
+    near = hits.where("first_doc is not null").distinct()
+    paragraphs = near.select("doc_id", "span").union(near.select("first_doc", "first_span")).distinct()
+    shingles = write(_shingles_of(rows, paragraphs), "passage-shingles")
+    pairs = (near.join(shingles, ["doc_id", "span"])
+             .join(shingles.select(F.col("doc_id").alias("first_doc"), F.col("span").alias("first_span"), F.col("shingles").alias("first_shingles")), ["first_doc", "first_span"]))
+    shared = F.size(F.array_intersect("shingles", "first_shingles"))
+    verified = pairs.where(shared >= F.lit(similarity) * (F.size("shingles") + F.size("first_shingles") - shared) - 1e-9)
+    node = lambda doc, span: F.xxhash64(doc, span)
+    groups = connected_components(verified.select(node("doc_id", "span").alias("a"), node("first_doc", "first_span").alias("b")))
+    members = paragraphs.join(groups, node("doc_id", "span") == F.col("node"))
+    kept = members.groupBy("component").agg(F.min(F.struct("doc_id", "span")).alias("kept"))
+    similar = members.join(kept, "component").where(F.struct("doc_id", "span") != F.col("kept")).select("doc_id", "span")
+    return hits.where("first_doc is null").select("doc_id", "span").union(similar)
