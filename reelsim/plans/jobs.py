@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsim.operators import als, evaluate, item_cf, lsh, profiles, quality, user_cf
+from reelsim.operators import als, evaluate, item_cf, lsh, profiles, quality, recommend, user_cf
 from reelsim.sources import rating_lines as rl
 from reelsim.sources import similarity_lines as sl
 from reelsim.sources import text
@@ -274,6 +274,25 @@ def lsh_config_comparison_query(spark, d):
         F.try_divide(F.col("n_found").cast("double"), F.col("_truth")).alias("recall"))
 
 
+def similar_items_recall_by_band_setting_query(spark, d):
+    """Recall of three hash and band settings per band of true Jaccard similarity."""
+    inter = materialize(interactions(_ratings(spark, d)), "interactions")
+    settings = {"affine_8x4": {}, "affine_10x10": {"num_hashes": 10, "bands": 10}, "shift_8x4": {"family": "shift"}}
+    truth = materialize(lsh.exact_similar_items(inter), "exact-pairs")
+    return evaluate.recall_by_similarity({name: lsh.similar_items(inter, **options) for name, options in settings.items()}, truth)
+
+
+def similar_item_groups_query(spark, d):
+    """Titles linked by chains of similar pairs, such as re-listings and series."""
+    return recommend.similar_item_groups(similar_items_query(spark, d), load_table(spark, d, "movies"))
+
+
+def account_recommendations_query(spark, d):
+    """Raw exports of whole accounts -> similar items -> each account's 10 best unrated items."""
+    ratings = materialize(rl.ingest_ratings(rl.read_rating_lines(load_table(spark, d, "account_lines"))), "ratings")
+    return recommend.recommend_similar(ratings, materialize(lsh.similar_items(ratings), "similar-items"))
+
+
 # ---------------------------------------------------------------- user-based CF
 
 def neighbor_pairs_query(spark, d):
@@ -425,6 +444,11 @@ def als_report_query(spark, d):
     return rows[0].unionByName(rows[1])
 
 
+def backtest_by_year_query(spark, d):
+    """ALS trained on what was loaded before each year, scored on that year's new ratings."""
+    return als.backtest_by_year(_ratings(spark, d))
+
+
 def mean_baselines_query(spark, d):
     """Hold-out RMSE of the global, user and item means."""
     data = _data(spark, d)
