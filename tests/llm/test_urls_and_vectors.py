@@ -5,7 +5,8 @@ import random
 
 import numpy as np
 
-from reelsim.llm import components, topk_search, url_filters
+from reelsim.llm import topk_search, url_filters
+from reelsim.operators import components
 
 URLS = ["http://a.com/x", "https://WWW.Example.com/en/1?q#f", "http://example.com/en", "http://example.com/en/", "http://com/", "http://com", "ftp://x.com?y=/en/",
         "nothing", "", None, "http:///path", "http://notexample.com/en/", "x://b.example.com/en/a/b#", "http://a.b.c.d.com/x/y/z", "http://xcom/", "http://\u00c9.com/"]
