@@ -2,8 +2,10 @@
 
 A paragraph is a line of text. Its five-word shingles get a MinHash signature, cut into
 bands tuned for high recall at the similarity wanted; paragraphs that share a band are
-candidates and are verified by their exact Jaccard similarity. Similar paragraphs form
-components, of which the first paragraph stays.
+candidates and are verified by their exact Jaccard similarity. To keep large groups from
+being compared pair by pair, a paragraph meets only the first of each band. Those that
+found a candidate are therefore banded once more, more finely and with other places to
+meet in each band. Similar paragraphs form components, of which the first paragraph stays.
 
 Passages copied into the middle of other paragraphs are found as runs of whole sentences.
 A run of a few sentences has so few shingles that it is either equal to its copy or below
@@ -27,6 +29,8 @@ SHINGLE_WORDS = 5
 RUN_WORDS = 16
 #: A pair at similarity 0.8 shares one of 5 bands of 2 minima with probability 0.994.
 BANDS, BAND_ROWS = 5, 2
+#: The second banding, of paragraphs with a candidate: 0.9999 at similarity 0.8, 0.02 at 0.3.
+FINE_BANDS, FINE_ROWS = 32, 6
 
 _WHITE = np.zeros(256, bool)
 _WHITE[[9, 10, 11, 12, 13, 32]] = True
@@ -148,6 +152,32 @@ def _shingles_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
             .mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, span long, shingles array<long>"))
 
 
+def _fine_candidates(texts: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of ``texts`` (text, shingles) that share a fine band: each meets the band's two ends in a random order."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                part = batch.slice(at, 1000)
+                text, lists = part.column("text").to_numpy(), part.column("shingles")
+                sizes = lists.value_lengths().to_numpy().astype(np.int64)
+                shingles, starts = lists.flatten().to_numpy().view(np.uint64), np.cumsum(sizes) - sizes
+                for band in range(FINE_BANDS):
+                    key = np.full(len(text), band, np.uint64)
+                    for row in range(FINE_ROWS):
+                        salt = np.uint64(1 + BANDS * BAND_ROWS + band * FINE_ROWS + row)
+                        key = mix(key * np.uint64(3) + np.minimum.reduceat(mix(shingles + salt), starts))
+                    place = mix(text.view(np.uint64) + np.uint64(band))
+                    yield pa.RecordBatch.from_pydict({"key": key.view(np.int64), "place": place.view(np.int64), "text": text, "size": sizes})
+
+    marks = texts.mapInArrow(run, "key long, place long, text long, size long")
+    row = F.struct("place", "text", "size")
+    ends = marks.groupBy("key").agg(F.min(row).alias("low"), F.max(row).alias("high")).where("low.text <> high.text")
+    met = marks.join(ends, "key").select("text", "size", F.explode(F.array("low", "high")).alias("other"))
+    close = F.least("size", "other.size") >= F.lit(similarity) * F.greatest("size", "other.size") - 1e-9
+    return met.where(close).select(F.least("text", "other.text").alias("a"), F.greatest("text", "other.text").alias("b"))
+
+
 def drop_repeated_passages(documents: DataFrame, similarity: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The documents without the passages of ``RUN_WORDS`` or more words that an earlier place already has.
 
@@ -188,14 +218,17 @@ def _repeats(rows: DataFrame, similarity: float, write: Callable[[DataFrame, str
                  "passage-hits")
     near = hits.where("first_doc is not null").distinct()
     paragraphs = near.select("doc_id", "span").union(near.select("first_doc", "first_span")).distinct()
-    shingles = write(_shingles_of(rows, paragraphs), "passage-shingles")
-    pairs = (near.join(shingles, ["doc_id", "span"])
-             .join(shingles.select(F.col("doc_id").alias("first_doc"), F.col("span").alias("first_span"), F.col("shingles").alias("first_shingles")), ["first_doc", "first_span"]))
-    shared = F.size(F.array_intersect("shingles", "first_shingles"))
-    verified = pairs.where(shared >= F.lit(similarity) * (F.size("shingles") + F.size("first_shingles") - shared) - 1e-9)
-    node = lambda doc, span: F.xxhash64(doc, span)
-    groups = connected_components(verified.select(node("doc_id", "span").alias("a"), node("first_doc", "first_span").alias("b")))
-    members = paragraphs.join(groups, node("doc_id", "span") == F.col("node"))
+    shingles = write(_shingles_of(rows, paragraphs).withColumn("text", F.xxhash64("shingles")), "passage-shingles")
+    places = shingles.select("doc_id", "span", "text")
+    texts = write(shingles.groupBy("text").agg(F.first("shingles").alias("shingles")), "passage-texts")
+    met = (near.join(places, ["doc_id", "span"]).join(places.toDF("first_doc", "first_span", "first_text"), ["first_doc", "first_span"])
+           .select(F.least("text", "first_text").alias("a"), F.greatest("text", "first_text").alias("b")))
+    pairs = met.union(_fine_candidates(texts, similarity)).where("a <> b").distinct()
+    both = pairs.join(texts.toDF("a", "of_a"), "a").join(texts.toDF("b", "of_b"), "b")
+    shared = F.size(F.array_intersect("of_a", "of_b"))
+    verified = both.where(shared >= F.lit(similarity) * (F.size("of_a") + F.size("of_b") - shared) - 1e-9)
+    groups = connected_components(verified.select("a", "b"))
+    members = places.join(groups, F.col("text") == F.col("node"), "left").select("doc_id", "span", F.coalesce("component", "text").alias("component"))
     kept = members.groupBy("component").agg(F.min(F.struct("doc_id", "span")).alias("kept"))
     similar = members.join(kept, "component").where(F.struct("doc_id", "span") != F.col("kept")).select("doc_id", "span")
     return hits.where("first_doc is null").select("doc_id", "span").union(similar)

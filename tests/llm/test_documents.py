@@ -97,8 +97,28 @@ def test_repeated_passages(spark):
     assert passage_dedup.drop_repeated_passages(table(spark, odd_texts())).where("removed_bytes > 0").count() == 0
 
 
+def test_variants_far_from_the_first_one_are_linked(spark):
+    rng = random.Random(13)
+    first = words(rng, 120)
+    texts = [" ".join(first)]
+    for _ in range(40):  # each branch is too far from the first text, but its own two variants are close
+        branch = [w if rng.random() < 0.95 else "new" + w for w in first]
+        texts += [" ".join(branch[:k] + words(rng, 1) + branch[k + 1:]) for k in (20, 90)]
+    rng.shuffle(texts)
+    shingles = [{tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
+    component = list(range(len(texts)))
+    for i, j in combinations(range(len(texts)), 2):
+        if len(shingles[i] & shingles[j]) >= 0.8 * len(shingles[i] | shingles[j]) and component[i] != component[j]:
+            low, high = sorted((component[i], component[j]))
+            component = [low if c == high else c for c in component]
+    got = passage_dedup.drop_repeated_passages(table(spark, texts)).where("text <> ''").collect()
+    assert sorted(r.doc_id for r in got) == sorted(set(component))
+    assert 10 < len(got) < len(texts) - 20
+
+
 def test_banding_finds_pairs_at_the_threshold():
-    assert 1 - (1 - 0.8 ** passage_dedup.BAND_ROWS) ** passage_dedup.BANDS > 0.99
+    for bands, rows in ((passage_dedup.BANDS, passage_dedup.BAND_ROWS), (passage_dedup.FINE_BANDS, passage_dedup.FINE_ROWS)):
+        assert 1 - (1 - 0.8 ** rows) ** bands > 0.99
 
 
 def brute_counts(text):
