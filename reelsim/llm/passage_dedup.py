@@ -10,6 +10,12 @@ meet in each band. Similar paragraphs form components, of which the first paragr
 Passages copied into the middle of other paragraphs are found as runs of whole sentences.
 A run of a few sentences has so few shingles that it is either equal to its copy or below
 the similarity, so its signature is one hash of all its words.
+
+Longer passages are found wherever they start and end, also in the middle of a sentence.
+Every run of ``COPIED_WORDS`` words is named by the smallest hash of its ``RUN_WORDS``-word
+windows, so equal runs have equal names. Neighbouring runs mostly share a name and form one
+stretch; stretches inside a copied passage are equal as a whole. Only where stretches of one
+name differ, as at the ends of a copied passage, are their runs looked up one by one.
 """
 
 from __future__ import annotations
@@ -27,6 +33,8 @@ from reelsim.session import temporary_tables
 
 SHINGLE_WORDS = 5
 RUN_WORDS = 16
+#: Copies of so many words are found at any place, shorter ones between the ends of sentences.
+COPIED_WORDS = 40
 #: A pair at similarity 0.8 shares one of 5 bands of 2 minima with probability 0.994.
 BANDS, BAND_ROWS = 5, 2
 #: The second banding, of paragraphs with a candidate: 0.9999 at similarity 0.8, 0.02 at 0.3.
@@ -70,6 +78,22 @@ class Words:
         fits = (stop <= text_end) & (stop - opens >= RUN_WORDS)
         return opens[fits], stop[fits]
 
+    def stretches(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(names, first, behind-last word) of the neighbouring runs of ``COPIED_WORDS`` words with one name."""
+        runs = len(self.starts) - COPIED_WORDS + 1
+        if runs < 1:
+            return (np.zeros(0, np.int64),) * 3
+        at = np.arange(len(self.starts) - RUN_WORDS + 1)
+        names, width, wanted = run_hashes(self.hashes, at, at + RUN_WORDS), 1, COPIED_WORDS - RUN_WORDS + 1
+        while width < wanted:  # the minimum of twice as many windows
+            step = min(width, wanted - width)
+            names, width = np.minimum(names[:-step], names[step:]), width + step
+        inside = self.text[:runs] == self.text[COPIED_WORDS - 1:]
+        opens = np.append(True, (names[1:] != names[:-1]) | self.opens_text[1:runs] | (inside[1:] != inside[:-1]))
+        first = np.flatnonzero(opens)
+        last = np.append(first[1:], runs) + COPIED_WORDS - 1
+        return names[first][inside[first]], first[inside[first]], last[inside[first]]
+
     def shingles(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(hashes, starts) of the shingles of word runs, run after run."""
         sizes = last - first - SHINGLE_WORDS + 1
@@ -128,6 +152,69 @@ def _lookup_rows(rows: DataFrame) -> DataFrame:
     return rows.select("doc_id", "text").mapInArrow(run, f"key long, whole long, doc_id {rows.schema['doc_id'].dataType.simpleString()}, span long")
 
 
+def _stretches(rows: DataFrame) -> DataFrame:
+    """(name, whole, doc_id, span) of all stretches; ``whole`` is a hash of all words."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, raw, ends in text_blocks(batches, "text"):
+            if len(raw):
+                words = Words(raw, ends)
+                names, first, last = words.stretches()
+                text = words.text[first]
+                yield pa.RecordBatch.from_pydict({
+                    "name": names.view(np.int64), "whole": run_hashes(words.hashes, first, last).view(np.int64), "doc_id": batch.column("doc_id").take(pa.array(text)),
+                    "span": _span(words.starts[first] - ends[text], words.stops[last - 1] - words.starts[first])})
+
+    return rows.select("doc_id", "text").mapInArrow(run, f"name long, whole long, doc_id {rows.schema['doc_id'].dataType.simpleString()}, span long")
+
+
+def _runs_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(run, doc_id, stretch, span) of every run of ``COPIED_WORDS`` words in the stretches ``wanted`` (doc_id, span)."""
+    asked = wanted.groupBy("doc_id").agg(F.collect_set("span").alias("at"))
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, raw, ends in text_blocks(batches, "text"):
+            words = Words(raw, ends)
+            _, first, last = words.stretches()
+            if not len(first):
+                continue
+            asked_at = [set(at) for at in batch.column("at").to_pylist()]
+            text = words.text[first]
+            stretch = _span(words.starts[first] - ends[text], words.stops[last - 1] - words.starts[first])
+            chosen = np.array([s in asked_at[t] for t, s in zip(text.tolist(), stretch.tolist())])
+            first, last, stretch = first[chosen], last[chosen], stretch[chosen]
+            sizes = last - first - COPIED_WORDS + 1
+            at = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+            if len(at):
+                text = words.text[at]
+                yield pa.RecordBatch.from_pydict({
+                    "run": run_hashes(words.hashes, at, at + COPIED_WORDS).view(np.int64), "doc_id": batch.column("doc_id").take(pa.array(text)),
+                    "stretch": np.repeat(stretch, sizes), "span": _span(words.starts[at] - ends[text], words.stops[at + COPIED_WORDS - 1] - words.starts[at])})
+
+    return (rows.select("doc_id", "text").join(asked, "doc_id").select("doc_id", "text", "at")
+            .mapInArrow(run, f"run long, doc_id {rows.schema['doc_id'].dataType.simpleString()}, stretch long, span long"))
+
+
+def _copied_runs(rows: DataFrame, write: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """(doc_id, span) of all runs of ``COPIED_WORDS`` or more words that an earlier place has word for word.
+
+    A stretch that repeats itself, such as one word over and over, is one place. Of equal
+    stretches the later ones are copies as a whole, so only the first is looked into.
+    """
+    later = (F.col("doc_id") != F.col("first.doc_id")) | (_start(F.col("span")) >= _stop(F.col("first.span")))
+    stretches = write(_stretches(rows), "passage-stretches")
+    again = stretches.groupBy("name").agg(F.count(F.lit(1)).alias("places")).where("places > 1")
+    met = write(stretches.join(again, "name", "left_semi"), "passage-met")
+    firsts = write(met.groupBy("name", "whole").agg(F.min(F.struct("doc_id", "span")).alias("first")), "passage-firsts")
+    copies = met.join(firsts.select("whole", "first"), "whole").where(later).select("doc_id", "span")
+
+    differing = firsts.groupBy("name").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+    runs = write(_runs_of(rows, firsts.join(differing, "name", "left_semi").select("first.*")), "passage-runs")
+    first_runs = runs.groupBy("run").agg(F.min(F.struct("doc_id", "span", "stretch")).alias("first"), F.count(F.lit(1)).alias("places")).where("places > 1")
+    other = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("stretch") != F.col("first.stretch"))
+    return copies.union(runs.join(first_runs, "run").where(later & other).select("doc_id", "span"))
+
+
 def _shingles_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """(doc_id, span, shingles): the distinct shingle hashes of the paragraphs in ``wanted`` (doc_id, span)."""
     asked = wanted.groupBy("doc_id").agg(F.collect_set("span").alias("at"))
@@ -183,7 +270,8 @@ def drop_repeated_passages(documents: DataFrame, similarity: float = 0.8, id_col
 
     Earlier means a smaller id, then a smaller position. Paragraphs count as the same at a
     Jaccard similarity of ``similarity`` or more over five-word shingles, or when linked by a
-    chain of such pairs; runs of sentences when their words are equal.
+    chain of such pairs; runs of sentences, and runs of ``COPIED_WORDS`` or more words at any
+    place, when their words are equal.
 
     Returns the input columns, one row per input row, with the remaining text, and
     removed_bytes (in place of a column of that name). Null and short texts stay as they
@@ -191,7 +279,8 @@ def drop_repeated_passages(documents: DataFrame, similarity: float = 0.8, id_col
     """
     rows = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     with temporary_tables(documents.sparkSession) as write:
-        repeats = _repeats(rows.where("doc_id is not null"), similarity, write)
+        named = rows.where("doc_id is not null")
+        repeats = _repeats(named, similarity, write).union(_copied_runs(named, write))
         spans = repeats.groupBy(F.col("doc_id").alias("span_doc")).agg(F.array_sort(F.collect_set("span")).alias("spans")).checkpoint()
 
     joined = documents.select(F.col(id_column).alias("doc_id"), F.struct("*").alias("row")).join(spans, F.col("doc_id") == F.col("span_doc"), "left")

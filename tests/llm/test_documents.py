@@ -97,6 +97,22 @@ def test_repeated_passages(spark):
     assert passage_dedup.drop_repeated_passages(table(spark, odd_texts())).where("removed_bytes > 0").count() == 0
 
 
+def test_passages_copied_from_mid_sentence(spark):
+    rng = random.Random(17)
+    shared, other = words(rng, 70), words(rng, 45)
+    texts = [" ".join(words(rng, 90) + shared[20:65] + words(rng, 80)),  # the first place of a part only
+             " ".join(words(rng, 150) + shared + words(rng, 120)),
+             " ".join(before := words(rng, 130)) + " " + " ".join(shared) + " " + " ".join(after := words(rng, 140)),
+             " ".join([*(a := words(rng, 60)), *other, *(b := words(rng, 60)), *other, *(c := words(rng, 60))]),
+             "long " * 300, "long " * 200 + "end"]
+    got = {r.doc_id: r.text.split() for r in passage_dedup.drop_repeated_passages(table(spark, texts)).collect()}
+    assert got[0] == texts[0].split()
+    assert got[1] == [w for i, w in enumerate(texts[1].split()) if not 170 <= i < 215]
+    assert got[2] == before + after
+    assert got[3] == a + other + b + c
+    assert (len(got[4]), got[5]) == (300, ["end"])
+
+
 def test_variants_far_from_the_first_one_are_linked(spark):
     rng = random.Random(13)
     first = words(rng, 120)
