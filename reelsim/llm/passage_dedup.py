@@ -2,10 +2,10 @@
 
 A paragraph is a line of text. Its five-word shingles get a MinHash signature, cut into
 bands tuned for high recall at the similarity wanted; paragraphs that share a band are
-candidates and are verified by their exact Jaccard similarity. To keep large groups from
-being compared pair by pair, a paragraph meets only the first of each band. Those that
-found a candidate are therefore banded once more, more finely and with other places to
-meet in each band. Similar paragraphs form components, of which the first paragraph stays.
+candidates. These are banded once more, more finely; chains of shared fine bands gather them
+in blocks, in which every pair is compared by its exact Jaccard similarity. Large blocks are
+dealt into tiles, and each pair of tiles returns a spanning forest of its links, never all
+pairs. Similar paragraphs form components, of which the first paragraph stays.
 
 Passages copied into the middle of other paragraphs are found as runs of whole sentences.
 A run of a few sentences has so few shingles that it is either equal to its copy or below
@@ -39,6 +39,8 @@ COPIED_WORDS = 40
 BANDS, BAND_ROWS = 5, 2
 #: The second banding, of paragraphs with a candidate: 0.9999 at similarity 0.8, 0.02 at 0.3.
 FINE_BANDS, FINE_ROWS = 32, 6
+#: Different paragraphs in a tile; two tiles are compared at a time.
+TILE_TEXTS = 1024
 
 _WHITE = np.zeros(256, bool)
 _WHITE[[9, 10, 11, 12, 13, 32]] = True
@@ -239,8 +241,8 @@ def _shingles_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
             .mapInArrow(run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, span long, shingles array<long>"))
 
 
-def _fine_candidates(texts: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of ``texts`` (text, shingles) that share a fine band: each meets the band's two ends in a random order."""
+def _blocks(texts: DataFrame) -> DataFrame:
+    """(node, component) of the ``texts`` (text, shingles) that are linked by chains of shared fine bands."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -254,15 +256,52 @@ def _fine_candidates(texts: DataFrame, similarity: float) -> DataFrame:
                     for row in range(FINE_ROWS):
                         salt = np.uint64(1 + BANDS * BAND_ROWS + band * FINE_ROWS + row)
                         key = mix(key * np.uint64(3) + np.minimum.reduceat(mix(shingles + salt), starts))
-                    place = mix(text.view(np.uint64) + np.uint64(band))
-                    yield pa.RecordBatch.from_pydict({"key": key.view(np.int64), "place": place.view(np.int64), "text": text, "size": sizes})
+                    yield pa.RecordBatch.from_pydict({"key": key.view(np.int64), "text": text})
+
+    marks = texts.mapInArrow(run, "key long, text long")
+    shared = marks.groupBy("key").agg(F.min("text").alias("low"), F.max("text").alias("high")).where("low <> high")
+    return connected_components(marks.join(shared, "key").select(F.col("text").alias("a"), F.col("low").alias("b")))
+
+
+def similar_in_tile(sizes: np.ndarray, shingles: np.ndarray, similarity: float) -> np.ndarray:
+    """For each of some shingle sets, back to back, the number of a set it is linked to by similar pairs; one for each component."""
+    n, stops = len(sizes), np.cumsum(sizes)
+    _, shingles, places = np.unique(shingles, return_inverse=True, return_counts=True)
+    owners, starts = np.repeat(np.arange(n), sizes)[np.argsort(shingles, kind="stable")], np.cumsum(places) - places
+    component = np.arange(n)
+    for size, stop in zip(sizes, stops):
+        own = shingles[stop - size:stop]
+        own, shared = own[places[own] > 1], sizes * 0
+        for part in np.array_split(own, 1 + (int(places[own].sum()) >> 20)):
+            many = places[part]
+            shared += np.bincount(owners[np.arange(many.sum()) + np.repeat(starts[part] - np.cumsum(many) + many, many)], minlength=n)
+        met = np.unique(component[shared >= similarity * (size + sizes - shared) - 1e-9])
+        if len(met) > 1:
+            component[np.isin(component, met)] = met[0]
+    return component
+
+
+def _similar_links(texts: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) that connect all similar ``texts`` (text, shingles) of a block.
+
+    Small blocks share a tile; a text of a large one goes to every pair of tiles with its own.
+    """
+    blocks = _blocks(texts)
+    sizes = blocks.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / TILE_TEXTS).cast("int").alias("tiles"))
+    shared_tiles = blocks.count() // TILE_TEXTS + 1
+    own, other = F.pmod(F.xxhash64("node"), "tiles"), F.col("other")
+    dealt = blocks.join(sizes, "component").withColumn("own", own)
+    alone = dealt.where("tiles = 1").select("node", F.xxhash64(F.pmod(F.xxhash64("component"), F.lit(shared_tiles))).alias("task"))
+    split = (dealt.where("tiles > 1").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).where("own <> other")
+             .select("node", F.xxhash64("component", F.least("own", other), F.greatest("own", other)).alias("task")))
+
+    def compare(table: pa.Table) -> pa.Table:
+        text, lists = table.column("text").to_numpy(), table.column("shingles").combine_chunks()
+        linked = text[similar_in_tile(lists.value_lengths().to_numpy().astype(np.int64), lists.flatten().to_numpy(), similarity)]
+        return pa.table({"a": text[linked != text], "b": linked[linked != text]})
 
-    marks = texts.mapInArrow(run, "key long, place long, text long, size long")
-    row = F.struct("place", "text", "size")
-    ends = marks.groupBy("key").agg(F.min(row).alias("low"), F.max(row).alias("high")).where("low.text <> high.text")
-    met = marks.join(ends, "key").select("text", "size", F.explode(F.array("low", "high")).alias("other"))
-    close = F.least("size", "other.size") >= F.lit(similarity) * F.greatest("size", "other.size") - 1e-9
-    return met.where(close).select(F.least("text", "other.text").alias("a"), F.greatest("text", "other.text").alias("b"))
+    return (alone.union(split).join(texts, F.col("node") == F.col("text")).select("task", "text", "shingles")
+            .groupBy("task").applyInArrow(compare, "a long, b long"))
 
 
 def drop_repeated_passages(documents: DataFrame, similarity: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -310,13 +349,7 @@ def _repeats(rows: DataFrame, similarity: float, write: Callable[[DataFrame, str
     shingles = write(_shingles_of(rows, paragraphs).withColumn("text", F.xxhash64("shingles")), "passage-shingles")
     places = shingles.select("doc_id", "span", "text")
     texts = write(shingles.groupBy("text").agg(F.first("shingles").alias("shingles")), "passage-texts")
-    met = (near.join(places, ["doc_id", "span"]).join(places.toDF("first_doc", "first_span", "first_text"), ["first_doc", "first_span"])
-           .select(F.least("text", "first_text").alias("a"), F.greatest("text", "first_text").alias("b")))
-    pairs = met.union(_fine_candidates(texts, similarity)).where("a <> b").distinct()
-    both = pairs.join(texts.toDF("a", "of_a"), "a").join(texts.toDF("b", "of_b"), "b")
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    verified = both.where(shared >= F.lit(similarity) * (F.size("of_a") + F.size("of_b") - shared) - 1e-9)
-    groups = connected_components(verified.select("a", "b"))
+    groups = connected_components(_similar_links(texts, similarity))
     members = places.join(groups, F.col("text") == F.col("node"), "left").select("doc_id", "span", F.coalesce("component", "text").alias("component"))
     kept = members.groupBy("component").agg(F.min(F.struct("doc_id", "span")).alias("kept"))
     similar = members.join(kept, "component").where(F.struct("doc_id", "span") != F.col("kept")).select("doc_id", "span")

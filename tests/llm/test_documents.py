@@ -113,12 +113,14 @@ def test_passages_copied_from_mid_sentence(spark):
     assert (len(got[4]), got[5]) == (300, ["end"])
 
 
-def test_variants_far_from_the_first_one_are_linked(spark):
+@pytest.mark.parametrize("branches, same, tile", [(40, 0.95, 1024), (250, 0.97, 100)])
+def test_variants_far_from_the_first_one_are_linked(spark, monkeypatch, branches, same, tile):
+    monkeypatch.setattr(passage_dedup, "TILE_TEXTS", tile)
     rng = random.Random(13)
     first = words(rng, 120)
     texts = [" ".join(first)]
-    for _ in range(40):  # each branch is too far from the first text, but its own two variants are close
-        branch = [w if rng.random() < 0.95 else "new" + w for w in first]
+    for _ in range(branches):  # each branch is too far from the first text, but its own two variants are close
+        branch = [w if rng.random() < same else "new" + w for w in first]
         texts += [" ".join(branch[:k] + words(rng, 1) + branch[k + 1:]) for k in (20, 90)]
     rng.shuffle(texts)
     shingles = [{tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
