@@ -22,6 +22,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
 REMEMBERED_WORDS = 300_000
@@ -41,10 +42,13 @@ class Words(dict):
 
 
 class Transducer:
-    """Encoder and decoder of one BPE model with byte fallback and the identity normaliser."""
+    """Encoder and decoder of one BPE model with byte fallback and the identity normaliser; models with another are refused."""
 
     def __init__(self, model_path: str):
         model = sentencepiece.SentencePieceProcessor(model_file=model_path)
+        rules = sentencepiece_model_pb2.ModelProto.FromString(model.serialized_model_proto()).normalizer_spec
+        if rules.precompiled_charsmap or rules.remove_extra_whitespaces or not (rules.add_dummy_prefix and rules.escape_whitespaces):
+            raise ValueError(f"{model_path}: only the identity normaliser with a space put before the text is supported, not {rules.name!r}")
         numbers = range(model.get_piece_size())
         plain = [i for i in numbers if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
         self.piece = {model.id_to_piece(i): i for i in plain}

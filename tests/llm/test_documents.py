@@ -9,6 +9,7 @@ import pytest
 import sentencepiece
 import tokenizers
 import xxhash
+from sentencepiece import sentencepiece_model_pb2
 
 from reelsim.llm import language_id, line_dedup, packing, passage_dedup, quality_classifier, quality_rules, simhash, subwords
 
@@ -161,6 +162,16 @@ def test_quality_counts_and_verdicts(spark):
     assert quality_rules.judge_documents(table(spark, [])).count() == 0
 
 
+def test_models_with_another_normaliser_are_refused(tmp_path):
+    model = sentencepiece_model_pb2.ModelProto()
+    with open(f"{TOKENIZERS}/piece_bpe_32k.model", "rb") as file:
+        model.ParseFromString(file.read())
+    model.normalizer_spec.remove_extra_whitespaces = True
+    (tmp_path / "other.model").write_bytes(model.SerializeToString())
+    with pytest.raises(ValueError, match="normaliser"):
+        subwords.Transducer(str(tmp_path / "other.model"))
+
+
 def test_subwords_match_the_library(spark):
     path = f"{TOKENIZERS}/piece_bpe_32k.model"
     rng = random.Random(5)
