@@ -8,46 +8,17 @@ best-fit, longest first. Pieces then take their places by their rank within thei
 
 from __future__ import annotations
 
-import base64
-import os
-import re
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelsim.llm.byte_bpe import byte_bpe, token_ids
 from reelsim.session import checkpoint_root
 
-END_OF_TEXT = "<|endoftext|>"
-#: How texts are split before merging: contractions, letters, digits, other signs, white space.
-WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_LONG_SPACE = re.compile(r"[ \t\n\r]{100000,}")
-
-
-@lru_cache(maxsize=1)
-def byte_bpe(path: str) -> tiktoken.Encoding:
-    """The byte-level BPE whose ranks ``path`` lists, one per Python worker; its end-of-text string is a token too."""
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=WORDS, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
-
-
-def token_ids(bpe: tiktoken.Encoding, text: str) -> list[int]:
-    """Ids of one text. A run of white space too long for the pattern is a word of its own, but for its last sign."""
-    try:
-        return bpe.encode(text, allowed_special="all")
-    except ValueError:
-        run = _LONG_SPACE.search(text)
-        if not run:
-            raise
-        end = run.end() - (run.end() < len(text))
-        return token_ids(bpe, text[:run.start()]) + bpe._encode_single_piece(text[run.start():end]) + token_ids(bpe, text[end:])
-
 
 def token_pieces(documents: DataFrame, ranks_path: str, capacity: int = 1024, end_id: int = 2, id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
@@ -65,7 +36,7 @@ def token_pieces(documents: DataFrame, ranks_path: str, capacity: int = 1024, en
             for at in range(0, len(batch), 200):
                 rows = {"doc_id": [], "piece": [], "start": [], "length": [], "ids": []}
                 for doc_id, text in zip(batch.column(0).slice(at, 200).to_pylist(), batch.column(1).slice(at, 200)):
-                    ids = np.array(token_ids(bpe, text.as_py() or ""), "<u4").tobytes() + end
+                    ids = token_ids(bpe, text.as_py() or "").astype("<u4").tobytes() + end
                     total = len(ids) // 4
                     cuts = [0, *range(total % capacity or capacity, total + 1, capacity)]
                     for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):

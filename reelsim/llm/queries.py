@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsim.llm import language_id, line_dedup, packing, passage_dedup, quality_classifier, quality_rules, simhash, subwords, topk_search, url_filters
+from reelsim.llm import language_id, line_dedup, packing, passage_dedup, quality_classifier, quality_rules, retrieval_packing, simhash, subwords, topk_search, url_filters
+from reelsim.session import temporary_tables
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -89,3 +90,11 @@ def pack_documents(documents: DataFrame) -> DataFrame:
 def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the passages that occur earlier in the corpus."""
     return passage_dedup.drop_repeated_passages(_table(spark, data_dir, "documents")).select("doc_id", "text", "removed_bytes")
+
+
+def related_documents_packed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as full sequences of 1024 tokens, each filled with neighbours of the document that opens it."""
+    with temporary_tables(spark) as write:
+        ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+        tokens = write(retrieval_packing.document_tokens(_table(spark, data_dir, "documents"), ranks, end_id=0), "document-tokens")
+        return retrieval_packing.pack_related(tokens, capacity=1024).withColumn("ids_crc32", F.crc32("ids")).drop("ids").checkpoint()
