@@ -3,8 +3,9 @@
 A vector is cut into segments, of each of which mean and standard deviation are kept. For
 two vectors they bound the distance from below, and so the inner product from above:
 within a segment of n components it is at most n * (mean * mean + deviation * deviation).
-Bounds over a few long segments drop most candidates, those over more and shorter segments
-drop others, and exact products are computed for the survivors only.
+Bounds over a few long segments drop some candidates, those over more and shorter segments
+more of the rest, and exact products are computed for the survivors. At every level the
+candidates with the best bounds are scored first, for a score that the others must reach.
 """
 
 from __future__ import annotations
@@ -14,7 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SEGMENTS = (4, 16)
+from reelsim.llm.vector_tiles import compare, whole_vectors
+
+SEGMENTS = (4, 16, 32)
 
 
 def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
@@ -23,73 +26,54 @@ def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
     return np.concatenate([np.stack([np.sqrt(p.shape[1]) * p.mean(axis=1), np.sqrt(p.shape[1]) * p.std(axis=1)], axis=1) for p in parts], axis=1)
 
 
-def best_in_tile(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(query_id, vec_id, score) of the k best candidates of each query; a query's own id takes no part."""
-    found = []
-    whole_q, whole_x = queries.astype(np.int64), vectors.astype(np.int64)
-    levels = [(segment_statistics(queries, s), segment_statistics(vectors, s).T) for s in SEGMENTS] if vectors.shape[1] else []
-    slack = 1e-9 * np.linalg.norm(queries, axis=1).max(initial=0) * np.linalg.norm(vectors, axis=1).max(initial=0) + 1e-6
-    for at in range(0, len(queries), 64):
-        block = slice(at, at + 64)
-        alive = query_ids[block, None] != ids
-        for of_queries, of_vectors in levels:
-            bound = np.where(alive, of_queries[block] @ of_vectors, -np.inf)
-            if len(ids) > k:  # the k candidates with the best bounds give a score to beat
-                likely = np.argpartition(-bound, k - 1, axis=1)[:, :k]
-                scores = np.einsum("qkd,qd->qk", whole_x[likely], whole_q[block])
-                least = np.where(np.take_along_axis(alive, likely, 1), scores, -np.inf).min(axis=1, keepdims=True)
-                alive &= bound >= least - slack
-        i, j = np.nonzero(alive)
-        for part in range(0, len(i), 1 << 16):
-            a, b = i[part:part + (1 << 16)], j[part:part + (1 << 16)]
-            found.append((a + at, ids[b], np.einsum("nd,nd->n", whole_q[a + at], whole_x[b])))
-    row, vec_id, score = (np.concatenate(c) if found else np.zeros(0, np.int64) for c in (zip(*found) if found else ((), (), ())))
-    order = np.lexsort((vec_id, -score, row))
-    row, vec_id, score = row[order], vec_id[order], score[order]
-    rank = np.arange(len(row)) - np.searchsorted(row, row)
-    return query_ids[row[rank < k]], vec_id[rank < k], score[rank < k]
+def _products(table: np.ndarray, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+    return table[rows] @ query if 4 * len(rows) < len(table) else (table @ query)[rows]
+
+
+class SegmentedVectors:
+    """The vectors of one tile with their segment statistics, coarse to fine."""
+
+    def __init__(self, vectors: np.ndarray):
+        self.vectors = vectors
+        self.levels = [segment_statistics(vectors, s) for s in SEGMENTS] if vectors.shape[1] else []
+        self.longest = np.linalg.norm(vectors, axis=1).max(initial=0)
+
+    def survivors(self, query: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
+        """Those of ``rows`` that may be among the ``k`` best for a query."""
+        slack, least = 1e-9 * np.linalg.norm(query) * self.longest + 1e-6, -np.inf
+        for segments, level in zip(SEGMENTS, self.levels):
+            if len(rows) <= k:
+                break
+            bound = _products(level, rows, segment_statistics(query[None], segments)[0])
+            likely = np.argpartition(-bound, min(8 * k, len(rows)) - 1)[:8 * k]
+            least = max(least, np.partition(self.vectors[rows[likely]] @ query, -k)[-k])
+            rows = rows[bound >= least - slack]
+        return rows
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_column: str = "vec_id", vector_column: str = "embedding",
-            scale: float = 256.0, largest_tile: int = 65536) -> DataFrame:
+            scale: float = 256.0) -> DataFrame:
     """The k rows of ``vectors`` with the highest inner product for each row of ``queries``.
 
     Components are first scaled and rounded down to whole numbers, floor(scale * x); their
-    inner products are exact as long as they fit a long. Candidates are dealt into tiles
-    and queries into blocks, and each pair of them is one task's work.
+    inner products are exact as long as they stay below 2**53. Candidates are dealt into
+    tiles and queries into blocks, and each pair of them is one task's work.
 
     Returns query_id, rank (from 1), vec_id and score; ties go to the smaller vec_id, and a
     query never finds its own id. Vectors that are null or hold a null or non-finite
     component take no part; vectors are compared with others of their length only. With
     fewer than k candidates all are returned. Other columns are not read.
     """
-    def whole(rows: DataFrame) -> DataFrame:
-        x = F.transform(vector_column, lambda v: F.floor(v.cast("double") * scale).cast("double"))
-        finite = F.forall(vector_column, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-        return rows.where(F.col(id_column).isNotNull() & F.col(vector_column).isNotNull() & finite).select(F.col(id_column).cast("long").alias("id"), x.alias("x"))
-
-    candidates, asked = whole(vectors), whole(queries)
-    tiles = max(1, -(-candidates.count() // min(largest_tile, max(256, candidates.count() // 32))))
-    blocks = max(1, -(-asked.count() // 4096))
-    deal = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    left = asked.select(deal(blocks).alias("block"), every(tiles).alias("tile"), "id", "x")
-    right = candidates.select(deal(tiles).alias("tile"), every(blocks).alias("block"), "id", "x")
-
-    def by_length(table: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-        ids, x = table.column("id").to_numpy(), table.column("x").combine_chunks()
-        x = x if isinstance(x, pa.Array) else pa.concat_arrays(x.chunks)
-        flat, ends = x.flatten().to_numpy(), np.r_[0, np.cumsum(x.value_lengths().to_numpy())].astype(np.int64)
-        sizes = np.diff(ends)
-        return {int(d): (ids[sizes == d], flat[(ends[:-1][sizes == d][:, None] + np.arange(d)).astype(np.int64)]) for d in np.unique(sizes)}
-
-    def search(asked: pa.Table, stored: pa.Table) -> pa.Table:
-        ours, theirs = by_length(asked) if len(asked) else {}, by_length(stored) if len(stored) else {}
-        parts = [best_in_tile(*ours[d], *theirs[d], k) for d in ours if d in theirs]
-        columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.zeros(0, np.int64)] * 3
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
-
-    best = (left.groupBy("block", "tile").cogroup(right.groupBy("block", "tile"))
-            .applyInArrow(search, "query_id long, vec_id long, score long"))
+    def search(asked: pa.Table, queries: np.ndarray, stored: pa.Table, stored_vectors: np.ndarray) -> pa.Table:
+        tile, ids, out = SegmentedVectors(stored_vectors), stored.column("id").to_numpy(), []
+        for query_id, query in zip(asked.column("id").to_pylist(), queries):
+            rows = tile.survivors(query, np.flatnonzero(ids != query_id), k)
+            scores = _products(tile.vectors, rows, query)
+            best = np.lexsort((ids[rows], -scores))[:k]
+            out.append((np.full(len(best), query_id), ids[rows[best]], scores[best].astype(np.int64)))
+        return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*out)))))
+
+    best = compare(whole_vectors(queries, id_column, vector_column, scale), whole_vectors(vectors, id_column, vector_column, scale), search,
+                   "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return best.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
