@@ -7,12 +7,8 @@ in blocks, in which every pair is compared by its exact Jaccard similarity. Larg
 dealt into tiles, and each pair of tiles returns a spanning forest of its links, never all
 pairs. Similar paragraphs form components, of which the first paragraph stays.
 
-Passages copied into the middle of other paragraphs are found as runs of whole sentences.
-A run of a few sentences has so few shingles that it is either equal to its copy or below
-the similarity, so its signature is one hash of all its words.
-
-Longer passages are found wherever they start and end, also in the middle of a sentence.
-Every run of ``COPIED_WORDS`` words is named by the smallest hash of its ``RUN_WORDS``-word
+Passages copied into other paragraphs are found wherever they start and end, also in the
+middle of a sentence. Every run of ``COPIED_WORDS`` words is named by the smallest hash of its ``RUN_WORDS``-word
 windows, so equal runs have equal names. Neighbouring runs mostly share a name and form one
 stretch; stretches inside a copied passage are equal as a whole. Only where stretches of one
 name differ, as at the ends of a copied passage, are their runs looked up one by one.
@@ -33,7 +29,7 @@ from reelsim.session import temporary_tables
 
 SHINGLE_WORDS = 5
 RUN_WORDS = 16
-#: Copies of so many words are found at any place, shorter ones between the ends of sentences.
+#: Copies of so many words are found at any place. Shorter ones are often licence lines and set phrases; they go as whole paragraphs only.
 COPIED_WORDS = 40
 #: A pair at similarity 0.8 shares one of 5 bands of 2 minima with probability 0.994.
 BANDS, BAND_ROWS = 5, 2
@@ -44,12 +40,10 @@ TILE_TEXTS = 1024
 
 _WHITE = np.zeros(256, bool)
 _WHITE[[9, 10, 11, 12, 13, 32]] = True
-_STOP = np.zeros(256, bool)
-_STOP[[ord(c) for c in ".!?"]] = True
 
 
 class Words:
-    """Words of a block of texts: byte ranges, hashes, and where texts, paragraphs and sentences start."""
+    """Words of a block of texts: byte ranges, hashes, and where texts and paragraphs start."""
 
     def __init__(self, raw: np.ndarray, ends: np.ndarray):
         edge = np.ones(len(raw) + 1, bool)
@@ -63,7 +57,6 @@ class Words:
         line = np.cumsum(raw == 10)[self.starts]
         self.opens_text = np.append(True, self.text[1:] != self.text[:-1])[:len(self.text)]
         self.opens_paragraph = self.opens_text | np.append(True, line[1:] != line[:-1])[:len(line)]
-        self.opens_sentence = self.opens_paragraph | np.append(True, _STOP[raw[self.stops[:-1] - 1]])[:len(line)]
 
     def paragraphs(self) -> tuple[np.ndarray, np.ndarray]:
         """First and behind-last word of the paragraphs of at least ``RUN_WORDS`` words."""
@@ -71,15 +64,6 @@ class Words:
         long = np.diff(bounds) >= RUN_WORDS
         return bounds[:-1][long], bounds[1:][long]
 
-    def sentence_runs(self) -> tuple[np.ndarray, np.ndarray]:
-        """From every sentence, the shortest run of whole sentences with at least ``RUN_WORDS`` words."""
-        opens = np.flatnonzero(self.opens_sentence)
-        bounds, texts = np.append(opens, len(self.starts)), np.append(np.flatnonzero(self.opens_text), len(self.starts))
-        stop = bounds[np.minimum(np.searchsorted(bounds, opens + RUN_WORDS), len(bounds) - 1)]
-        text_end = texts[np.searchsorted(texts, opens, "right")]
-        fits = (stop <= text_end) & (stop - opens >= RUN_WORDS)
-        return opens[fits], stop[fits]
-
     def stretches(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(names, first, behind-last word) of the neighbouring runs of ``COPIED_WORDS`` words with one name."""
         runs = len(self.starts) - COPIED_WORDS + 1
@@ -104,28 +88,17 @@ class Words:
         return run_hashes(self.hashes, at, at + SHINGLE_WORDS), starts
 
 
-def _marks(raw: np.ndarray, ends: np.ndarray) -> dict[str, np.ndarray]:
-    """Keys under which each paragraph and sentence run is looked up, with its text number and span.
-
-    ``whole`` tells the different paragraphs under one key apart; it is 0 for sentence
-    runs, which share a key only if they are equal.
-    """
-    words = Words(raw, ends)
-    parts = []
-    first, last = words.sentence_runs()
-    if len(first):
-        parts.append((run_hashes(words.hashes, first, last), np.zeros(len(first), np.uint64), first, last))
+def _marks(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(keys, hashes of all words, first, behind-last word) under which paragraphs are looked up, one for each band."""
     first, last = words.paragraphs()
-    if len(first):
-        whole = run_hashes(words.hashes, first, last)
-        shingles, starts = words.shingles(first, last)
-        for band in range(BANDS):
-            minima = [np.minimum.reduceat(mix(shingles + np.uint64(1 + band * BAND_ROWS + row)), starts) for row in range(BAND_ROWS)]
-            parts.append((mix(minima[0] + np.uint64(3) * minima[1] + np.uint64(band)), whole, first, last))
-    key, whole, first, last = (np.concatenate(c) for c in zip(*parts)) if parts else (np.zeros(0, np.int64),) * 4
-    text = words.text[first]
-    return {"key": key.view(np.int64), "whole": whole.view(np.int64), "text": text,
-            "span": _span(words.starts[first] - ends[text], words.stops[last - 1] - words.starts[first])}
+    if not len(first):
+        return (np.zeros(0, np.int64),) * 4
+    shingles, starts = words.shingles(first, last)
+    keys = []
+    for band in range(BANDS):
+        minima = [np.minimum.reduceat(mix(shingles + np.uint64(1 + band * BAND_ROWS + row)), starts) for row in range(BAND_ROWS)]
+        keys.append(mix(minima[0] + np.uint64(3) * minima[1] + np.uint64(band)))
+    return np.concatenate(keys), np.tile(run_hashes(words.hashes, first, last), BANDS), np.tile(first, BANDS), np.tile(last, BANDS)
 
 
 def _span(start: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -142,36 +115,27 @@ def _stop(span: Column) -> Column:
 
 
 def _lookup_rows(rows: DataFrame) -> DataFrame:
-    """(key, whole, doc_id, span) of all paragraphs and sentence runs."""
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, raw, ends in text_blocks(batches, "text"):
-            if len(raw):
-                marks = _marks(raw, ends)
-                ids = batch.column("doc_id").take(pa.array(marks.pop("text")))
-                yield pa.RecordBatch.from_pydict({"key": marks["key"], "whole": marks["whole"], "doc_id": ids, "span": marks["span"]})
-
-    return rows.select("doc_id", "text").mapInArrow(run, f"key long, whole long, doc_id {rows.schema['doc_id'].dataType.simpleString()}, span long")
-
-
-def _stretches(rows: DataFrame) -> DataFrame:
-    """(name, whole, doc_id, span) of all stretches; ``whole`` is a hash of all words."""
+    """(stretch, key, whole, doc_id, span) of all paragraphs and stretches; ``whole`` is a hash of all words, ``stretch`` tells the two apart."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, raw, ends in text_blocks(batches, "text"):
-            if len(raw):
-                words = Words(raw, ends)
-                names, first, last = words.stretches()
+            if not len(raw):
+                continue
+            words = Words(raw, ends)
+            names, opens, closes = words.stretches()
+            stretches = names, run_hashes(words.hashes, opens, closes), opens, closes
+            for stretch, (key, whole, first, last) in enumerate((_marks(words), stretches)):
                 text = words.text[first]
                 yield pa.RecordBatch.from_pydict({
-                    "name": names.view(np.int64), "whole": run_hashes(words.hashes, first, last).view(np.int64), "doc_id": batch.column("doc_id").take(pa.array(text)),
+                    "stretch": np.full(len(key), stretch, bool), "key": key.view(np.int64), "whole": whole.view(np.int64), "doc_id": batch.column("doc_id").take(pa.array(text)),
                     "span": _span(words.starts[first] - ends[text], words.stops[last - 1] - words.starts[first])})
 
-    return rows.select("doc_id", "text").mapInArrow(run, f"name long, whole long, doc_id {rows.schema['doc_id'].dataType.simpleString()}, span long")
+    return rows.select("doc_id", "text").mapInArrow(
+        run, f"stretch boolean, key long, whole long, doc_id {rows.schema['doc_id'].dataType.simpleString()}, span long")
 
 
 def _runs_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(run, doc_id, stretch, span) of every run of ``COPIED_WORDS`` words in the stretches ``wanted`` (doc_id, span)."""
+    """(run, check, doc_id, stretch, span) of every run of ``COPIED_WORDS`` words in the stretches ``wanted`` (doc_id, span)."""
     asked = wanted.groupBy("doc_id").agg(F.collect_set("span").alias("at"))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -190,31 +154,37 @@ def _runs_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
             if len(at):
                 text = words.text[at]
                 yield pa.RecordBatch.from_pydict({
-                    "run": run_hashes(words.hashes, at, at + COPIED_WORDS).view(np.int64), "doc_id": batch.column("doc_id").take(pa.array(text)),
+                    "run": run_hashes(words.hashes, at, at + COPIED_WORDS).view(np.int64),
+                    "check": run_hashes(mix(words.hashes), at, at + COPIED_WORDS).view(np.int64), "doc_id": batch.column("doc_id").take(pa.array(text)),
                     "stretch": np.repeat(stretch, sizes), "span": _span(words.starts[at] - ends[text], words.stops[at + COPIED_WORDS - 1] - words.starts[at])})
 
     return (rows.select("doc_id", "text").join(asked, "doc_id").select("doc_id", "text", "at")
-            .mapInArrow(run, f"run long, doc_id {rows.schema['doc_id'].dataType.simpleString()}, stretch long, span long"))
+            .mapInArrow(run, f"run long, check long, doc_id {rows.schema['doc_id'].dataType.simpleString()}, stretch long, span long"))
+
+
+def _later(first: str) -> Column:
+    """Whether a row's place is another one than its ``first`` place and does not overlap it."""
+    return (F.col("doc_id") != F.col(f"{first}.doc_id")) | (_start(F.col("span")) >= _stop(F.col(f"{first}.span")))
 
 
-def _copied_runs(rows: DataFrame, write: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+def _copied_runs(rows: DataFrame, stretches: DataFrame, write: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """(doc_id, span) of all runs of ``COPIED_WORDS`` or more words that an earlier place has word for word.
 
     A stretch that repeats itself, such as one word over and over, is one place. Of equal
     stretches the later ones are copies as a whole, so only the first is looked into.
+    Stretches and runs are equal if two hashes are: at scale, one has accidental matches.
     """
-    later = (F.col("doc_id") != F.col("first.doc_id")) | (_start(F.col("span")) >= _stop(F.col("first.span")))
-    stretches = write(_stretches(rows), "passage-stretches")
-    again = stretches.groupBy("name").agg(F.count(F.lit(1)).alias("places")).where("places > 1")
-    met = write(stretches.join(again, "name", "left_semi"), "passage-met")
-    firsts = write(met.groupBy("name", "whole").agg(F.min(F.struct("doc_id", "span")).alias("first")), "passage-firsts")
-    copies = met.join(firsts.select("whole", "first"), "whole").where(later).select("doc_id", "span")
-
-    differing = firsts.groupBy("name").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
-    runs = write(_runs_of(rows, firsts.join(differing, "name", "left_semi").select("first.*")), "passage-runs")
-    first_runs = runs.groupBy("run").agg(F.min(F.struct("doc_id", "span", "stretch")).alias("first"), F.count(F.lit(1)).alias("places")).where("places > 1")
+    again = stretches.groupBy("key").agg(F.count(F.lit(1)).alias("places")).where("places > 1")
+    met = write(stretches.join(again, "key", "left_semi"), "passage-met")
+    firsts = write(met.groupBy("key", "whole").agg(F.min(F.struct("doc_id", "span")).alias("first")), "passage-firsts")
+    copies = met.join(firsts, ["key", "whole"]).where(_later("first")).select("doc_id", "span")
+
+    differing = firsts.groupBy("key").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+    runs = write(_runs_of(rows, firsts.join(differing, "key", "left_semi").select("first.*")), "passage-runs")
+    first_runs = (runs.groupBy("run", "check").agg(F.min(F.struct("doc_id", "span", "stretch")).alias("first"), F.count(F.lit(1)).alias("places"))
+                  .where("places > 1"))
     other = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("stretch") != F.col("first.stretch"))
-    return copies.union(runs.join(first_runs, "run").where(later & other).select("doc_id", "span"))
+    return copies.union(runs.join(first_runs, ["run", "check"]).where(_later("first") & other).select("doc_id", "span"))
 
 
 def _shingles_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -305,12 +275,12 @@ def _similar_links(texts: DataFrame, similarity: float) -> DataFrame:
 
 
 def drop_repeated_passages(documents: DataFrame, similarity: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents without the passages of ``RUN_WORDS`` or more words that an earlier place already has.
+    """The documents without the paragraphs of ``RUN_WORDS`` or more words and the copied passages that an earlier place already has.
 
     Earlier means a smaller id, then a smaller position. Paragraphs count as the same at a
     Jaccard similarity of ``similarity`` or more over five-word shingles, or when linked by a
-    chain of such pairs; runs of sentences, and runs of ``COPIED_WORDS`` or more words at any
-    place, when their words are equal.
+    chain of such pairs; runs of ``COPIED_WORDS`` or more words at any place when their words
+    are equal.
 
     Returns the input columns, one row per input row, with the remaining text, and
     removed_bytes (in place of a column of that name). Null and short texts stay as they
@@ -319,7 +289,9 @@ def drop_repeated_passages(documents: DataFrame, similarity: float = 0.8, id_col
     rows = documents.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     with temporary_tables(documents.sparkSession) as write:
         named = rows.where("doc_id is not null")
-        repeats = _repeats(named, similarity, write).union(_copied_runs(named, write))
+        marks = write(_lookup_rows(named), "passage-marks")
+        repeats = (_repeats(named, marks.where("not stretch").drop("stretch"), similarity, write)
+                   .union(_copied_runs(named, marks.where("stretch").drop("stretch"), write)))
         spans = repeats.groupBy(F.col("doc_id").alias("span_doc")).agg(F.array_sort(F.collect_set("span")).alias("spans")).checkpoint()
 
     joined = documents.select(F.col(id_column).alias("doc_id"), F.struct("*").alias("row")).join(spans, F.col("doc_id") == F.col("span_doc"), "left")
@@ -335,13 +307,12 @@ def drop_repeated_passages(documents: DataFrame, similarity: float = 0.8, id_col
                           .withField("removed_bytes", F.coalesce(F.octet_length(old) - F.octet_length("rest"), F.lit(0))).alias("row")).select("row.*"))
 
 
-def _repeats(rows: DataFrame, similarity: float, write: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    """(doc_id, span) of every passage that an earlier place already has; a span may come more than once."""
-    marks = _lookup_rows(rows)
-    firsts = marks.groupBy("key").agg(F.min(F.struct("doc_id", "span", "whole")).alias("first"))
+def _repeats(rows: DataFrame, marks: DataFrame, similarity: float, write: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """(doc_id, span) of every paragraph that an earlier place already has; a span may come more than once."""
+    firsts = write(marks.groupBy("key").agg(F.min(F.struct("doc_id", "span", "whole")).alias("first"), F.count(F.lit(1)).alias("places"))
+                   .where("places > 1").drop("places"), "passage-keys")
     different = F.col("whole") != F.col("first.whole")
-    hits = write(marks.join(firsts, "key")
-                 .where((F.col("doc_id") != F.col("first.doc_id")) | (_start(F.col("span")) >= _stop(F.col("first.span"))))
+    hits = write(marks.join(firsts, "key").where(_later("first"))
                  .select("doc_id", "span", F.when(different, F.col("first.doc_id")).alias("first_doc"), F.when(different, F.col("first.span")).alias("first_span")),
                  "passage-hits")
     near = hits.where("first_doc is not null").distinct()

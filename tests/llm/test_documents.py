@@ -114,6 +114,30 @@ def test_passages_copied_from_mid_sentence(spark):
     assert (len(got[4]), got[5]) == (300, ["end"])
 
 
+def test_no_long_passage_is_left_in_two_documents(spark):
+    rng = random.Random(19)
+    passages = [words(rng, rng.randint(50, 90)) for _ in range(12)]
+    phrase = " ".join(words(rng, 20))  # too short to count as a copied passage
+    texts = []
+    for _ in range(80):
+        parts = [words(rng, rng.randint(0, 60)) for _ in range(4)]
+        for part in rng.sample(passages, rng.randint(0, 2)):
+            parts.insert(rng.randint(0, 4), part[rng.randint(0, 5):])
+        texts.append(rng.choice([" ", "\n"]).join(" ".join(p) for p in parts))
+    texts += [f"{' '.join(words(rng, 30))} {phrase} {' '.join(words(rng, 30))}" for _ in range(5)]
+
+    def runs(text):
+        tokens = text.split()
+        return {tuple(tokens[i:i + 40]) for i in range(len(tokens) - 39)}
+    got = {r.doc_id: r.text for r in passage_dedup.drop_repeated_passages(table(spark, texts)).collect()}
+    met = set()
+    for i in sorted(got):
+        assert not runs(got[i]) & met
+        assert got[i] == texts[i] or runs(texts[i]) & met
+        met |= runs(texts[i])
+    assert [got[i] for i in range(80, 85)] == texts[80:]
+
+
 @pytest.mark.parametrize("branches, same, tile", [(40, 0.95, 1024), (250, 0.97, 100)])
 def test_variants_far_from_the_first_one_are_linked(spark, monkeypatch, branches, same, tile):
     monkeypatch.setattr(passage_dedup, "TILE_TEXTS", tile)
