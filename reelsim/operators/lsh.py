@@ -9,7 +9,7 @@ item of each pair, so a hot title with a tenth of all rows is never held in one
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelsim.functions.hashing import affine_coefficients, affine_hashes, random_coefficients, shift_hashes
@@ -152,28 +152,44 @@ def similar_items(inter: DataFrame, threshold: float = 0.5, num_hashes: int = 8,
     return scored.where(F.col("similarity") >= threshold).select("item_a", "item_b", "similarity")
 
 
+def _match_limits(active: DataFrame, threshold: float) -> DataFrame:
+    """(item_id, n, most, rest): an item is matched by its raters with at most ``most`` ratings; ``rest`` raters have more.
+
+    Two sets with Jaccard >= threshold share a member among the first
+    n - ceil(threshold * n) + 1 of each, in any order common to both; here, by the number of
+    ratings. The limit comes from counts per item and number, so the raters of a hot title
+    are never sorted in one task; all users with the number at the limit stay.
+    """
+    levels = active.groupBy(ITEM, "active").agg(F.count(F.lit(1)).alias("_k"))
+    by_item = Window.partitionBy(ITEM)
+    until = F.sum("_k").over(by_item.orderBy("active"))
+    placed = levels.select(ITEM, "active", F.sum("_k").over(by_item).alias("n"), until.alias("_until"), (until - F.col("_k")).alias("_before"))
+    return (placed.where(F.col("_before") <= F.col("n") - F.ceil(F.col("n") * F.lit(threshold * (1 - 1e-9))))
+            .groupBy(ITEM).agg(F.first("n").alias("n"), F.max("active").alias("most"), (F.first("n") - F.max("_until")).alias("rest")))
+
+
 def exact_similar_items(inter: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Every item pair with at least one shared rater and Jaccard >= threshold, without hashing.
 
-    A self-join on the user, restricted by size class so that pairs whose set sizes
-    cannot reach the threshold (for example the hot title against the long tail) are
-    never formed; shared raters are counted with map-side partial aggregation.
+    Items meet on their least active raters only, so a user who rated very many titles is
+    hardly ever a join key, and only within size classes that can reach the threshold. The
+    raters shared so far and those not looked at yet rule most pairs out; the shared raters
+    of the others are counted exactly.
     """
-    inter = inter.select(USER, ITEM).distinct()
-    sizes = inter.groupBy(ITEM).agg(F.count(F.lit(1)).alias("n"))
-    rows = materialize(inter.join(sizes, ITEM), "sized_interactions").withColumn("_cls", _size_class(F.col("n"), threshold))
-    left = rows.select(USER, F.col(ITEM).alias("_l"), F.col("n").alias("_nl"), F.col("_cls").alias("_j"))
-    right = rows.select(USER, F.col(ITEM).alias("_r"), F.col("n").alias("_nr"), F.col("_cls").alias("_cr"),
-                        F.explode(F.array(F.col("_cls"), F.col("_cls") - 1)).alias("_j"))
+    inter = materialize(inter.select(USER, ITEM).distinct(), "interactions")
+    active = inter.join(inter.groupBy(USER).agg(F.count(F.lit(1)).alias("active")), USER)
+    limits = materialize(_match_limits(active, threshold), "match-limits")
+    rows = active.where("active > 1").join(limits.withColumn("_cls", _size_class(F.col("n"), threshold)), ITEM).where("active <= most")
+    left = rows.select(USER, F.col(ITEM).alias("_l"), F.col("_cls").alias("_j"))
+    right = rows.select(USER, F.col(ITEM).alias("_r"), F.col("_cls").alias("_cr"), F.explode(F.array(F.col("_cls"), F.col("_cls") - 1)).alias("_j"))
     joined = left.join(right, [USER, "_j"]).where(
         ((F.col("_cr") == F.col("_j")) & (F.col("_l") < F.col("_r"))) | (F.col("_cr") == F.col("_j") + 1))
-    canon = joined.select(
-        F.least("_l", "_r").alias("item_a"), F.greatest("_l", "_r").alias("item_b"),
-        F.when(F.col("_l") < F.col("_r"), F.col("_nl")).otherwise(F.col("_nr")).alias("n_a"),
-        F.when(F.col("_l") < F.col("_r"), F.col("_nr")).otherwise(F.col("_nl")).alias("n_b"))
-    canon = canon.where(F.least("n_a", "n_b") >= F.lit(threshold * (1 - 1e-9)) * F.greatest("n_a", "n_b"))
-    counted = canon.groupBy("item_a", "item_b", "n_a", "n_b").agg(F.count(F.lit(1)).alias("n_common"))
-    return (_with_jaccard(counted).where(F.col("similarity") >= threshold)
+    met = joined.groupBy(F.least("_l", "_r").alias("item_a"), F.greatest("_l", "_r").alias("item_b")).agg(F.count(F.lit(1)).alias("_met"))
+    of = lambda side: limits.select(*[F.col(c).alias(f"{'item' if c == ITEM else c}_{side}") for c in (ITEM, "n", "most", "rest")])
+    sized = met.join(of("a"), "item_a").join(of("b"), "item_b")
+    unseen = F.when(F.col("most_a") <= F.col("most_b"), F.col("rest_a")).otherwise(F.col("rest_b"))
+    pairs = sized.where(F.col("_met") + unseen >= F.lit(threshold / (1 + threshold) * (1 - 1e-9)) * (F.col("n_a") + F.col("n_b"))).select("item_a", "item_b", "n_a", "n_b")
+    return (_with_jaccard(shared_rater_counts(pairs, inter)).where(F.col("similarity") >= threshold)
             .select("item_a", "item_b", "similarity", "n_common"))
 
 

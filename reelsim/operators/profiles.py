@@ -52,6 +52,29 @@ def item_user_sets(ratings: DataFrame) -> DataFrame:
             .withColumn("n_users", F.size("users").cast("long")))
 
 
+def item_user_set_parts(ratings: DataFrame, part_users: int = 10_000) -> DataFrame:
+    """Each item's distinct raters (any rating) in parts of about ``part_users``: item_id, part, users (ascending) and n_users.
+
+    An item has as many parts as its number of raters asks for, and a rater is in part
+    user_id modulo that number. So the title that nearly everyone rated fills many rows and
+    tasks, where one array would hold a tenth of the table.
+    """
+    inter = ratings.select(*KEY).distinct()
+    parts = inter.groupBy(ITEM).agg(F.ceil(F.count(F.lit(1)) / part_users).alias("_parts"))
+    return (inter.join(parts, ITEM).groupBy(ITEM, F.pmod(USER, "_parts").alias("part"))
+            .agg(F.sort_array(F.collect_list(USER)).alias("users")).withColumn("n_users", F.size("users").cast("long")))
+
+
+def with_user_totals(train: DataFrame) -> DataFrame:
+    """The training rows with user_n and user_sum, the number and sum of the user's ratings.
+
+    A table that has both columns comes back as it is, so they can be stored with it once.
+    """
+    if {"user_n", "user_sum"} <= set(train.columns):
+        return train
+    return train.join(train.groupBy(USER).agg(F.count(F.lit(1)).alias("user_n"), F.sum("rating").alias("user_sum")), USER)
+
+
 def user_means(train: DataFrame) -> DataFrame:
     """user_id, n training keys and mean training rating."""
     return train.groupBy(USER).agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean"))
@@ -68,11 +91,9 @@ def leave_one_out_means(train: DataFrame) -> DataFrame:
     Per-user sums are aggregated once and joined back, instead of a window that would
     hold a heavy user's rows in one buffer.
     """
-    sums = train.groupBy(USER).agg(F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s"))
-    return (train.join(sums, USER)
-            .select(USER, ITEM, (F.col("_n") - 1).alias("n_other"),
-                    F.try_divide(F.col("_s") - F.col("rating"), (F.col("_n") - 1).cast("double"))
-                    .alias("mean_without")))
+    others = F.col("user_n") - 1
+    return with_user_totals(train).select(
+        USER, ITEM, others.alias("n_other"), F.try_divide(F.col("user_sum") - F.col("rating"), others.cast("double")).alias("mean_without"))
 
 
 def item_popularity(ratings: DataFrame) -> DataFrame:
@@ -116,11 +137,11 @@ def corated_user_pairs(train: DataFrame) -> DataFrame:
     """
     inter = materialize(train.select(*KEY).distinct(), "interactions")
     sizes = inter.groupBy(ITEM).agg(F.count(F.lit(1)).alias("n"))
-    item_pairs = sizes.agg(F.coalesce(F.sum(F.col("n") * (F.col("n") - 1) / 2), F.lit(0)).cast("long")
+    item_pairs = sizes.agg(F.coalesce(F.sum(F.expr("n * (n - 1) div 2")), F.lit(0))
                            .alias("n_item_pairs"))
     hot = sizes.orderBy(F.col("n").desc(), F.col(ITEM).asc()).limit(1).select(F.col(ITEM).alias("_hot"))
     hot_users = inter.join(F.broadcast(hot), F.col(ITEM) == F.col("_hot")).select(USER)
-    hot_pairs = hot_users.agg((F.count(F.lit(1)) * (F.count(F.lit(1)) - 1) / 2).cast("long").alias("_h"))
+    hot_pairs = hot_users.agg(F.count(F.lit(1)).alias("_n")).select(F.expr("_n * (_n - 1) div 2").alias("_h"))
     outside = inter.join(hot_users, USER, "left_anti")
     pairs = (outside.select(F.col(USER).alias("_u"), ITEM)
              .join(inter.select(F.col(USER).alias("_v"), ITEM), ITEM)

@@ -60,6 +60,23 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
             .select(*KEY, "_v.rating", "_v.ts", "_v.loaded_at", "n_versions"))
 
 
+def merge_ratings(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The table of current ratings after new ones have arrived: user_id, item_id, rating, ts and change.
+
+    ``current`` has one row per key. Of several ``incoming`` ratings of a key the latest
+    counts (null ts as earliest), then the highest. It replaces the current one only if it
+    is later, so merging the same ratings again changes nothing. change is 'inserted',
+    'updated' or 'kept'.
+    """
+    best = F.max(F.struct(F.col("ts").isNotNull().alias("_dated"), "ts", "rating"))
+    new = incoming.groupBy(*KEY).agg(best.alias("_new")).select(*KEY, "_new")
+    both = current.select(*KEY, F.struct("rating", "ts").alias("_old")).join(new, KEY, "full")
+    later = F.col("_new.ts").isNotNull() & (F.col("_old.ts").isNull() | (F.col("_new.ts") > F.col("_old.ts")))
+    change = F.when(F.col("_old").isNull(), "inserted").when(F.coalesce(later, F.lit(False)), "updated").otherwise("kept")
+    held = lambda name: F.when(F.col("change") == "kept", F.col(f"_old.{name}")).otherwise(F.col(f"_new.{name}")).alias(name)
+    return both.withColumn("change", change).select(*KEY, held("rating"), held("ts"), "change")
+
+
 def duplicate_ratings_report(ratings: DataFrame) -> DataFrame:
     """One row: n_rows, n_distinct_rows, n_repeated_copies, n_keys and n_conflicting_keys
     (keys with at least two distinct non-null ratings)."""

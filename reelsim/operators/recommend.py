@@ -30,6 +30,23 @@ def recommend_similar(ratings: DataFrame, similarities: DataFrame, k: int = 10)
             .select("user_id", "position", "item_id", "score", "support"))
 
 
+def genre_charts(keys: DataFrame, movies: DataFrame, k: int = 10, prior: float = 10) -> DataFrame:
+    """The ``k`` best-rated titles of each genre: genre, position, item_id, title, n_ratings and score.
+
+    ``keys`` has one rating per (user_id, item_id). The score is the mean of an item's
+    ratings and ``prior`` more at the overall mean, so a few high ratings do not lead. Ties
+    go to more ratings, then to the lower item_id. Genre names are compared in lower case.
+    """
+    totals = keys.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("_sum"))
+    mean = totals.agg((F.sum("_sum") / F.sum("n_ratings")).alias("_mean"))
+    scored = totals.crossJoin(mean).select("item_id", "n_ratings", round6((F.col("_sum") + prior * F.col("_mean")) / (F.col("n_ratings") + prior)).alias("score"))
+    names = F.array_distinct(F.transform(F.split("genres", r"\|"), lambda g: F.lower(F.trim(g))))
+    titled = movies.select("item_id", "title", F.explode(F.filter(names, lambda g: g != "")).alias("genre"))
+    best = Window.partitionBy("genre").orderBy(F.desc("score"), F.desc("n_ratings"), "item_id")
+    return (titled.join(scored, "item_id").withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
+            .select("genre", "position", "item_id", "title", "n_ratings", "score"))
+
+
 def similar_item_groups(similarities: DataFrame, movies: DataFrame) -> DataFrame:
     """Items linked by chains of similar pairs: item_id, group_id (the group's lowest item_id),
     n_items and the item's title, null when it is not in ``movies``."""

@@ -15,10 +15,10 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsim.operators import als, evaluate, item_cf, lsh, quality, user_cf
+from reelsim.operators import als, evaluate, item_cf, lsh, quality, recommend, user_cf
 from reelsim.sources import rating_lines as rl
 from reelsim.sources import text
-from reelsim.sources.tables import RatingData
+from reelsim.sources.tables import RatingData, draw_parts, rated_keys
 
 KEY = ["user_id", "item_id"]
 
@@ -108,6 +108,39 @@ def run_tune_als(spark, args) -> None:
     write_report(preds, data.keys, args.out)
 
 
+def run_recommend(spark, args) -> None:
+    """Raw exports of whole accounts -> similar items -> each account's best unrated items."""
+    classified = rl.classify_rating_lines(spark.read.parquet(args.lines)).persist()
+    _write_rejects(classified, args.out)
+    ratings = rl.ingest_ratings(classified.where(F.col("status") == "accepted")).persist()
+    found = recommend.recommend_similar(ratings, lsh.similar_items(ratings, args.threshold, args.hashes, args.bands), args.k)
+    found.write.mode("overwrite").parquet(f"{args.out}/recommendations")
+    ratings.unpersist()
+    classified.unpersist()
+
+
+def run_merge(spark, args) -> None:
+    """Merge raw exports into a table of current ratings; the result can be the next run's table."""
+    classified = rl.classify_rating_lines(spark.read.parquet(args.lines)).persist()
+    _write_rejects(classified, args.out)
+    merged = quality.merge_ratings(spark.read.parquet(args.current), classified.where(F.col("status") == "accepted"))
+    merged.write.mode("overwrite").parquet(f"{args.out}/ratings")
+    classified.unpersist()
+
+
+def run_draw_holdout(spark, args) -> None:
+    """Write the test and the validation keys as pair tables for the prediction jobs."""
+    drawn = draw_parts(rated_keys(_read_ratings(spark, args.ratings, args.format)), {"test": args.test, "validation": args.validation}, seed=args.seed).persist()
+    for part in ("test", "validation"):
+        drawn.where(F.col("part") == part).select(*KEY).write.mode("overwrite").parquet(f"{args.out}/{part}_pairs")
+    drawn.unpersist()
+
+
+def _write_rejects(classified: DataFrame, out: str) -> None:
+    (classified.where(F.col("status") == "rejected").select("file_name", "line_no", "line", "reason")
+     .write.mode("overwrite").parquet(f"{out}/rejected_lines"))
+
+
 def run_ingest(spark, args) -> None:
     classified = rl.classify_rating_lines(spark.read.parquet(args.lines)).persist()
     accepted = classified.where(F.col("status") == "accepted").select(
@@ -168,6 +201,20 @@ def main(argv=None) -> None:
     p = sub.add_parser("ingest")
     p.add_argument("--lines", required=True)
     p.add_argument("--out", required=True)
+    p = sub.add_parser("recommend")
+    p.add_argument("--lines", required=True)
+    p.add_argument("--out", required=True)
+    p.add_argument("--k", type=int, default=10, help="items listed for each account")
+    lsh_args(p)
+    p = sub.add_parser("merge")
+    p.add_argument("--current", required=True, help="user_id, item_id, rating and ts, one row per key")
+    p.add_argument("--lines", required=True)
+    p.add_argument("--out", required=True, help="another folder than that of --current")
+    p = sub.add_parser("draw-holdout")
+    common(p, pairs=False)
+    p.add_argument("--test", type=float, default=0.2)
+    p.add_argument("--validation", type=float, default=0.2)
+    p.add_argument("--seed", type=int, default=42)
     p = sub.add_parser("validate")
     p.add_argument("--ratings", required=True)
     p.add_argument("--movies", required=True)
@@ -177,7 +224,7 @@ def main(argv=None) -> None:
     spark = SparkSession.builder.appName(f"reelsim-{args.job}").getOrCreate()
     jobs = {"similar-items": run_similar_items, "similar-items-from-lines": run_similar_items_from_lines,
             "user-cf": run_user_cf, "item-cf": run_item_cf, "als": run_als, "tune-als": run_tune_als,
-            "ingest": run_ingest,
+            "ingest": run_ingest, "recommend": run_recommend, "merge": run_merge, "draw-holdout": run_draw_holdout,
             "validate": run_validate}
     jobs[args.job](spark, args)
 

@@ -15,7 +15,7 @@ from reelsim.sources import rating_lines as rl
 from reelsim.sources import similarity_lines as sl
 from reelsim.sources import text
 from reelsim.session import materialize
-from reelsim.sources.tables import RatingData, interactions, load_table, rated_keys
+from reelsim.sources.tables import RatingData, draw_parts, interactions, load_table, rated_keys
 
 KEY = ["user_id", "item_id"]
 
@@ -122,6 +122,11 @@ def item_user_sets_query(spark, d):
     return profiles.item_user_sets(_ratings(spark, d))
 
 
+def item_user_set_parts_query(spark, d):
+    """Each item's raters in parts of 10,000, a form of the rater sets that also holds the hottest title."""
+    return profiles.item_user_set_parts(_ratings(spark, d))
+
+
 def user_means_query(spark, d):
     """Training mean and count per user."""
     return profiles.user_means(_data(spark, d).train)
@@ -175,6 +180,21 @@ def validate_ratings_query(spark, d):
     return quarantine
 
 
+def merge_rating_exports_query(spark, d):
+    """The current ratings after the raw exports have been merged in, and what became of each key."""
+    return quality.merge_ratings(latest_ratings_query(spark, d), read_rating_lines_query(spark, d))
+
+
+def draw_holdout_query(spark, d):
+    """Every rated key in the training, validation or test part."""
+    return draw_parts(rated_keys(_ratings(spark, d)))
+
+
+def genre_charts_query(spark, d):
+    """The 10 best-rated titles of each genre."""
+    return recommend.genre_charts(rated_keys(_ratings(spark, d)), load_table(spark, d, "movies"))
+
+
 def latest_ratings_query(spark, d):
     """Current version per (user, item); later re-ratings win."""
     return quality.latest_ratings(_ratings(spark, d))

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+#: (folder, Hadoop settings) of the tables that materialize has written.
+_written: list[tuple] = []
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "reelsim",
                   extra: dict | None = None) -> SparkSession:
@@ -63,11 +68,23 @@ def materialize(df, name: str):
 
     Used where a derived table feeds several branches of one plan: the branches read a
     columnar copy instead of recomputing it (adaptive execution does not always reuse the
-    exchange), and the lineage is cut, so a lost executor does not repeat the work.
+    exchange), and the lineage is cut, so a lost executor does not repeat the work. The
+    table is removed when the application ends.
     """
-    path = scratch_path(df.sparkSession, name)
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    _written.append((spark._jvm.org.apache.hadoop.fs.Path(path), spark._jsc.hadoopConfiguration()))
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return spark.read.parquet(path)
+
+
+@atexit.register
+def _remove_written() -> None:
+    for folder, settings in _written:
+        try:
+            folder.getFileSystem(settings).delete(folder, True)
+        except (Py4JError, OSError):  # the JVM has ended before
+            return
 
 
 @contextmanager

@@ -6,9 +6,12 @@ model, metric and report sees the same rows.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelsim.operators.profiles import with_user_totals
 from reelsim.session import materialize
 
 RATING_COLUMNS = ["user_id", "item_id", "rating", "ts", "loaded_at"]
@@ -47,6 +50,21 @@ def holdout_split(keys: DataFrame, pairs: DataFrame) -> DataFrame:
     return keys.join(distinct_pairs(pairs), KEY, "left_anti")
 
 
+def draw_parts(keys: DataFrame, shares: dict[str, float] | None = None, rest: str = "train", seed: int = 42) -> DataFrame:
+    """``keys`` with part, drawn at random: each of ``shares`` with its probability, else ``rest``.
+
+    The draw is a hash of user_id, item_id and the seed alone, so a key stays in its part
+    whatever else is in the table.
+    """
+    shares = {"test": 0.2, "validation": 0.2} if shares is None else shares
+    draw = F.pmod(F.xxhash64(*KEY, F.lit(seed)), F.lit(1 << 52)) / float(1 << 52)
+    limits = list(accumulate(shares.values()))
+    part = F.lit(rest)
+    for name, limit in reversed(list(zip(shares, limits))):
+        part = F.when(draw < limit, name).otherwise(part)
+    return keys.withColumn("part", part)
+
+
 class RatingData:
     """The standard inputs of a prediction job, derived lazily from the raw tables.
 
@@ -66,10 +84,10 @@ class RatingData:
         return cls(load_table(spark, data_dir, "ratings"), load_table(spark, data_dir, "test_pairs"))
 
     def materialized(self) -> "RatingData":
-        """The same inputs with the training split written once to the shared checkpoint folder.
+        """The same inputs with the training split and its users' totals written once to the shared checkpoint folder.
 
         Models read the training rows many times (counts, both sides of a join, means);
         reading a written columnar table is cheaper than recomputing the split, and it
         cuts the lineage, so a lost executor never re-runs the deduplication.
         """
-        return RatingData(self.ratings, self.test_pairs, materialize(self.train, "training"))
+        return RatingData(self.ratings, self.test_pairs, materialize(with_user_totals(self.train), "training"))

@@ -135,3 +135,16 @@ def test_shared_neighbors_give_the_same_predictions(case):
         want, _ = brute(rows, pairs, k=k, allow_negative=allow)
         check(user_cf.predict_user_cf(data.train, data.pairs, k=k, allow_negative_offset=allow,
                                       neighbors=neighbors), want)
+
+
+def test_exact_pairs_with_a_user_who_rated_everything(spark):
+    rng = random.Random(23)
+    rated = {i: set(rng.sample(range(3, 40), rng.randint(1, 12))) for i in range(60)}
+    rated |= {100 + i: (rated[i] ^ {rng.randrange(3, 40)}) or {5} for i in range(60)}
+    for users in rated.values():
+        users |= {1} | ({2} if rng.random() < 0.9 else set())
+    inter = spark.createDataFrame([(u, i) for i, users in rated.items() for u in users], "user_id long, item_id long")
+    for threshold in (0.5, 0.8):
+        want = {(a, b): (len(rated[a] & rated[b]) / len(rated[a] | rated[b]), len(rated[a] & rated[b])) for a in rated for b in rated
+                if a < b and len(rated[a] & rated[b]) >= threshold * len(rated[a] | rated[b])}
+        assert {(r.item_a, r.item_b): (r.similarity, r.n_common) for r in lsh.exact_similar_items(inter, threshold).collect()} == want and want

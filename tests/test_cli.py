@@ -53,3 +53,74 @@ def test_tune_als_job_writes_grid_and_report(spark, scratch_dir):
     assert len(grid) == 9 and sum(r.is_best == "true" for r in grid) == 1
     rmse = spark.read.option("header", True).csv(f"{out}/report_rmse").first()
     assert int(rmse.n) > 0 and float(rmse.rmse) > 0
+
+
+def account_lines(spark, path):
+    """Accounts 1 to 9 rate titles 10 and 20 alike; only the even ones also know 30."""
+    lines = ["userId,movieId,rating"] + [f"{u},{i},{1 + u % 5}" for u in range(1, 10) for i in (10, 20, 30) if i < 30 or u % 2 == 0] + ["x,10,4", "7,10"]
+    spark.createDataFrame([(n, "f.csv", n, line) for n, line in enumerate(lines, 1)], "line_id bigint, file_name string, line_no int, line string").write.parquet(path)
+
+
+def read_twice(run, read):
+    run()
+    first = read()
+    run()
+    assert read() == first
+    return first
+
+
+def test_recommendations_from_account_lines(spark, scratch_dir):
+    lines, out = f"{scratch_dir}/accounts", f"{scratch_dir}/out"
+    account_lines(spark, lines)
+    read = lambda: sorted(map(tuple, spark.read.parquet(f"{out}/recommendations").select("user_id", "position", "item_id").collect()))
+    found = read_twice(lambda: cli.main(["recommend", "--lines", lines, "--out", out, "--threshold", "0.4", "--hashes", "12", "--bands", "12"]), read)
+    assert found == [(u, 1, 30) for u in (1, 3, 5, 7, 9)]
+    assert sorted(r.reason for r in spark.read.parquet(f"{out}/rejected_lines").collect()) == ["bad_id", "field_count"]
+
+
+def test_similar_items_from_lines_and_from_ratings(spark, scratch_dir):
+    lines, out = f"{scratch_dir}/accounts", f"{scratch_dir}/out"
+    account_lines(spark, lines)
+    read = lambda: [r.value for r in spark.read.text(f"{out}/similar_items").collect()]
+    assert read_twice(lambda: cli.main(["similar-items-from-lines", "--lines", lines, "--out", out, "--threshold", "0.9"]), read) == ["10, 20, 1.0"]
+    cli.main(["ingest", "--lines", lines, "--out", out])
+    assert read_twice(lambda: cli.main(["similar-items", "--ratings", f"{out}/ratings", "--out", out, "--threshold", "0.9"]), read) == ["10, 20, 1.0"]
+
+
+def test_als_and_validate_jobs(spark, scratch_dir):
+    d, out = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), f"{scratch_dir}/out"
+    cli.main(["als", "--ratings", f"{d}/ratings.parquet", "--pairs", f"{d}/test_pairs.parquet", "--out", out, "--iterations", "2"])
+    lines = [tuple(r.value.split(", ")) for r in spark.read.text(f"{out}/predictions").collect()]
+    assert lines and lines == sorted(lines, key=lambda x: (int(x[0]), int(x[1]))) and all(-5 < float(x[2]) < 10 for x in lines)
+    read = lambda: (spark.read.parquet(f"{out}/clean").count(), spark.read.parquet(f"{out}/quarantine").count())
+    clean, failed = read_twice(lambda: cli.main(["validate", "--ratings", f"{d}/ratings.parquet", "--movies", f"{d}/movies.parquet", "--out", out]), read)
+    assert failed > 0 and clean > 10 * failed
+
+
+def test_merged_table_is_the_next_current_table(spark, scratch_dir):
+    lines, current = f"{scratch_dir}/lines", f"{scratch_dir}/current"
+    spark.createDataFrame([(n, "f.csv", n, x) for n, x in enumerate(["1,10,4.0,200", "1,20,2.0,50", "1,20,3.0,50", "2,10,5.0", "3,10,1.0,900"], 1)],
+                          "line_id bigint, file_name string, line_no int, line string").write.parquet(lines)
+    spark.sql("SELECT * FROM VALUES (1L, 10L, 1.0D, timestamp_seconds(100)), (1L, 20L, 1.0D, timestamp_seconds(50)), (2L, 10L, 1.0D, NULL), (9L, 9L, 2.0D, NULL) "
+              "AS t(user_id, item_id, rating, ts)").write.parquet(current)
+    cli.main(["merge", "--current", current, "--lines", lines, "--out", f"{scratch_dir}/a"])
+    cli.main(["merge", "--current", f"{scratch_dir}/a/ratings", "--lines", lines, "--out", f"{scratch_dir}/b"])
+    a, b = ({(r.user_id, r.item_id): (r.rating, r.ts, r.change) for r in spark.read.parquet(f"{scratch_dir}/{x}/ratings").collect()} for x in "ab")
+    assert {k: (v[0], v[2]) for k, v in a.items()} == {(1, 10): (4.0, "updated"), (1, 20): (1.0, "kept"), (2, 10): (1.0, "kept"), (9, 9): (2.0, "kept"), (3, 10): (1.0, "inserted")}
+    assert {k: v[:2] for k, v in a.items()} == {k: v[:2] for k, v in b.items()} and {v[2] for v in b.values()} == {"kept"}
+
+
+def test_drawn_parts_keep_their_keys(spark, scratch_dir):
+    ratings = f"{scratch_dir}/ratings"
+    rows = spark.range(6000).selectExpr("id % 60 user_id", "id div 60 item_id", "3.0D rating", "CAST(NULL AS TIMESTAMP) ts", "CAST(NULL AS TIMESTAMP) loaded_at")
+    rows.write.parquet(ratings)
+    parts = {}
+    for source in (ratings, f"{scratch_dir}/fewer"):
+        if source != ratings:
+            rows.where("item_id < 50").write.parquet(source)
+        cli.main(["draw-holdout", "--ratings", source, "--out", f"{scratch_dir}/out"])
+        parts[source] = [set(map(tuple, spark.read.parquet(f"{scratch_dir}/out/{p}_pairs").collect())) for p in ("test", "validation")]
+    for all_keys, fewer in zip(*parts.values()):
+        assert abs(len(all_keys) / 6000 - 0.2) < 5 * (0.16 / 6000) ** 0.5
+        assert fewer == {k for k in all_keys if k[1] < 50}
+    assert not set.intersection(*parts[ratings])

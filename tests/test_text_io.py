@@ -70,3 +70,10 @@ def test_decimal_text_rounds_half_away_from_zero(spark):
     df = spark.createDataFrame([(3.3333335,), (4.0,), (0.0000004,), (2.5,)], "v double")
     got = [r.t for r in df.select(decimal_text(F.col("v")).alias("t")).collect()]
     assert got == ["3.333334", "4.0", "0.0", "2.5"]
+
+
+def test_a_rating_beyond_all_doubles_is_skipped(spark, scratch_dir):
+    path = f"{scratch_dir}/long.csv"
+    with open(path, "w") as lines:
+        lines.write(f"1,2,{'9' * 400}\n1,3,4.5\n")
+    assert [tuple(r) for r in text.read_ratings_csv(spark, path).collect()] == [(1, 3, 4.5)]
