@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS, REMEMBERED_LENGTH = 300_000, 40
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -37,7 +37,9 @@ class Words(dict):
         self.solve, self.before = solve, dict(before)
 
     def __missing__(self, word: str) -> bytes:
-        ids = self[word] = self.before.get(word) or self.solve(word)
+        ids = self.before.get(word) or self.solve(word)
+        if len(word) <= REMEMBERED_LENGTH:  # text without spaces is one long word
+            self[word] = ids
         return ids
 
 
