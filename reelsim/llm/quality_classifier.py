@@ -105,23 +105,26 @@ def train_quality(documents: DataFrame, labels: DataFrame, label_column: str = "
                   text_column: str = "text", settings: Ftrl = Ftrl(), max_rows: int = 4000, shards: int = 4) -> np.ndarray:
     """Learn weights for ``Ftrl.scores`` from labelled documents.
 
-    At most ``max_rows`` labelled rows are used, chosen by a hash of the id. Each of
-    ``shards`` tasks learns from its share and the mean of the weights is returned (a fixed
-    size, so the caller holds it). Rows with a null label or id are skipped; without
+    At most ``max_rows`` labelled rows are used, chosen by a hash of the id, which also deals
+    them to ``shards``. One set of weights is learned from each shard and their mean is
+    returned (a fixed size, so the caller holds it), whatever files the rows come from. Rows with a null label or id are skipped; without
     labelled rows all weights are zero and every score is 0.5.
     """
     sample = (labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
               .where("id is not null and label is not null").orderBy(F.xxhash64("id"), "id").limit(max_rows))
     rows = (documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-            .join(F.broadcast(sample), "id").repartition(shards).sortWithinPartitions(F.xxhash64("id"), "id"))
+            .join(F.broadcast(sample), "id").withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)))
+            .repartition(shards, "shard").sortWithinPartitions(F.xxhash64("id"), "id", "text", "label"))
 
     def learn(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examples = [(at, x, label) for batch, raw, ends in text_blocks(batches, "text")
-                    for (at, x), label in zip(settings.examples(raw, ends), batch.column("label").to_pylist())]
-        if examples:
-            yield pa.RecordBatch.from_pydict({"weights": [settings.train(examples).astype(np.float32).tobytes()]})
-
-    learned = [np.frombuffer(r["weights"], np.float32) for r in rows.mapInArrow(learn, "weights binary").collect()]
+        examples = {}
+        for batch, raw, ends in text_blocks(batches, "text"):
+            for (at, x), label, shard in zip(settings.examples(raw, ends), batch.column("label").to_pylist(), batch.column("shard").to_pylist()):
+                examples.setdefault(shard, []).append((at, x, label))
+        for shard, found in examples.items():
+            yield pa.RecordBatch.from_pydict({"shard": [shard], "weights": [settings.train(found).astype(np.float32).tobytes()]})
+
+    learned = [np.frombuffer(r["weights"], np.float32) for r in sorted(rows.mapInArrow(learn, "shard long, weights binary").collect())]
     return np.mean(learned, axis=0) if learned else np.zeros(1 << settings.hasher.buckets_log2, np.float32)
 
 
