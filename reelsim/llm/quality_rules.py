@@ -76,16 +76,24 @@ def _repeated_words(words: Column) -> Column:
     return F.coalesce(once(windows, count), F.lit(0).cast("long"))
 
 
-def order_rules(counted: DataFrame, rules: list[Rule], sample_rows: int = 300) -> list[Rule]:
-    """Sort rules by rejections per second of running time on at most ``sample_rows`` documents."""
-    sample = counted.limit(sample_rows).cache()
+def order_rules(counted: DataFrame, rules: list[Rule]) -> list[Rule]:
+    """Sort rules by rejections per second of running time on a sample with its counts.
+
+    A rule's time is the shorter of two runs, without what a run takes that tests nothing.
+    """
+    sample = counted.cache()
     try:
-        rows = max(1, sample.count())
+        sample.count()
 
-        def gain(rule: Rule) -> float:
+        def run(test: Column) -> tuple[int, float]:
             began = time.perf_counter()
-            rejected = sample.where(rule.rejects).count()
-            return (rejected + 1) / rows / (time.perf_counter() - began)
+            return sample.where(test).count(), time.perf_counter() - began
+
+        least = min(run(F.col("n_words") < 0)[1] for _ in range(2))
+
+        def gain(rule: Rule) -> float:
+            (rejected, first), (_, second) = run(rule.rejects), run(rule.rejects)
+            return (rejected + 1) / max(min(first, second) - least, 1e-3)
 
         return sorted(rules, key=gain, reverse=True)
     finally:
@@ -100,16 +108,21 @@ def judge_documents(documents: DataFrame, rules: list[Rule] | None = None, id_co
     words in repeated windows; the rules are tried only on documents that pass it.
 
     Returns one row per input row: the id, the counts, base_failed, kept, and rejected_by
-    (``base``, the first rule that rejected, or null). Null and empty texts have no words
+    (``base``, else the first of ``rules`` that rejects, in the order given, or null). The
+    cascade is ordered on ``sample_rows`` documents, chosen by a hash of the id. Null and empty texts have no words
     and fail the base test. Other columns of ``documents`` are not read.
     """
     rules = default_rules("text") if rules is None else rules
     texts = documents.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    ordered = order_rules(with_counts(texts.limit(sample_rows)), rules, sample_rows)
+    chosen = texts.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(sample_rows).distinct()
+    ordered = order_rules(with_counts(texts.join(F.broadcast(chosen), "doc_id").limit(sample_rows)), rules)
     base = (F.col("n_words") < 50) | (F.col("n_repeat_words") * 100 > F.col("n_words") * 50)
-    verdict = F.when(base, "base")
+    kept, name = F.when(base, False), F.when(F.col("base_failed"), "base")
     for rule in ordered:
-        verdict = verdict.when(rule.rejects, rule.name)
-    judged = with_counts(texts).withColumns({"base_failed": base, "rejected_by": verdict})
+        kept = kept.when(rule.rejects, False)
+    for rule in rules:
+        name = name.when(rule.rejects, rule.name)
+    judged = (with_counts(texts).withColumns({"base_failed": base, "kept": kept.otherwise(True)})
+              .withColumn("rejected_by", F.when(~F.col("kept"), name)))
     return judged.select(F.col("doc_id").alias(id_column), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                         "base_failed", F.col("rejected_by").isNull().alias("kept"), "rejected_by")
+                         "base_failed", "kept", "rejected_by")

@@ -186,6 +186,31 @@ def test_quality_counts_and_verdicts(spark):
     assert quality_rules.judge_documents(table(spark, [])).count() == 0
 
 
+def test_rejections_name_the_first_rule(spark, monkeypatch):
+    rng = random.Random(29)
+    texts = [" ".join(words(rng, 80)) + " #! " * 40, " ".join(words(rng, 80)) + " ! " * 40]
+    for order in (lambda counted, rules: rules, lambda counted, rules: rules[::-1]):
+        monkeypatch.setattr(quality_rules, "order_rules", order)
+        assert [(r.kept, r.rejected_by) for r in quality_rules.judge_documents(table(spark, texts)).orderBy("doc_id").collect()] == [
+            (False, "symbols"), (False, "exclamations")]
+
+
+def test_weights_do_not_depend_on_partitions(spark):
+    rng = random.Random(31)
+    documents = table(spark, [" ".join(words(rng, 30)) for _ in range(200)])
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, quality int")
+    one, other = (quality_classifier.train_quality(documents.repartition(n), labels.repartition(n)) for n in (1, 7))
+    assert one.any() and (one == other).all()
+
+
+def test_long_words_are_not_remembered():
+    model = subwords.Transducer(f"{TOKENIZERS}/piece_bpe_32k.model")
+    for i in range(50):
+        model.encode("".join(chr(0x4E00 + (i * 7 + k * k) % 5000) for k in range(300)))
+    model.encode("a few words")
+    assert set(model.words) == {"\u2581a", "\u2581few", "\u2581words"}
+
+
 def test_models_with_another_normaliser_are_refused(tmp_path):
     model = sentencepiece_model_pb2.ModelProto()
     with open(f"{TOKENIZERS}/piece_bpe_32k.model", "rb") as file:
