@@ -15,7 +15,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsim.operators import als, evaluate, item_cf, lsh, quality, recommend, user_cf
+from reelsim.operators import als, biases, blend, evaluate, item_cf, lsh, new_accounts, quality, recommend, user_cf
 from reelsim.sources import rating_lines as rl
 from reelsim.sources import text
 from reelsim.sources.tables import RatingData, draw_parts, rated_keys
@@ -97,6 +97,44 @@ def run_als(spark, args) -> None:
     write_report(preds, data.keys, args.out)
 
 
+def _write_predictions(predictions: DataFrame, data: RatingData, out: str) -> None:
+    predictions = predictions.persist()
+    text.write_predictions(predictions, f"{out}/predictions")
+    write_report(predictions, data.keys, out)
+    predictions.unpersist()
+
+
+def run_bias(spark, args) -> None:
+    data = _prediction_inputs(spark, args)
+    _write_predictions(biases.predict_biases(data.train, data.pairs, args.reg), data, args.out)
+
+
+def run_blend(spark, args) -> None:
+    data = _prediction_inputs(spark, args).materialized()
+    _write_predictions(blend.blended_predictions(data.train, data.pairs), data, args.out)
+
+
+def run_train_model(spark, args) -> None:
+    """Train on every rating and store what scoring new accounts needs."""
+    keys = rated_keys(_read_ratings(spark, args.ratings, args.format)).persist()
+    model, maps = als.train_als(keys, reg=args.reg)
+    new_accounts.item_factors(model, maps).withColumn("reg", F.lit(args.reg)).write.mode("overwrite").parquet(f"{args.out}/item_factors")
+    keys.unpersist()
+
+
+def run_score_accounts(spark, args) -> None:
+    """Score pairs of accounts that joined later from their exported ratings; nothing is trained."""
+    stored = spark.read.parquet(f"{args.model}/item_factors")
+    classified = rl.classify_rating_lines(spark.read.parquet(args.lines)).persist()
+    _write_rejects(classified, args.out)
+    known = rl.ingest_ratings(classified.where(F.col("status") == "accepted"))
+    first = stored.first()
+    pairs = _read_pairs(spark, args.pairs, args.format).select(*KEY).distinct()
+    scores = new_accounts.predict_new_accounts(stored.drop("reg"), known, pairs, first["reg"] if first else 0.1)
+    text.write_predictions(scores, f"{args.out}/predictions")
+    classified.unpersist()
+
+
 def run_tune_als(spark, args) -> None:
     """Grid search, refit of the best setting on all training, and its hold-out report."""
     data = _prediction_inputs(spark, args)
@@ -195,6 +233,20 @@ def main(argv=None) -> None:
     p.add_argument("--iterations", type=int, default=12)
     p.add_argument("--reg", type=float, default=0.1)
     p.add_argument("--seed", type=int, default=42)
+    p = sub.add_parser("bias")
+    common(p)
+    p.add_argument("--reg", type=float, default=3.0)
+    p = sub.add_parser("blend")
+    common(p)
+    p = sub.add_parser("train-model")
+    common(p, pairs=False)
+    p.add_argument("--reg", type=float, default=0.1)
+    p = sub.add_parser("score-accounts")
+    p.add_argument("--model", required=True, help="the output folder of train-model")
+    p.add_argument("--lines", required=True, help="the accounts' exported ratings")
+    p.add_argument("--pairs", required=True, help="what to score")
+    p.add_argument("--out", required=True)
+    p.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     p = sub.add_parser("tune-als")
     common(p)
     p.add_argument("--seed", type=int, default=42)
@@ -224,6 +276,7 @@ def main(argv=None) -> None:
     spark = SparkSession.builder.appName(f"reelsim-{args.job}").getOrCreate()
     jobs = {"similar-items": run_similar_items, "similar-items-from-lines": run_similar_items_from_lines,
             "user-cf": run_user_cf, "item-cf": run_item_cf, "als": run_als, "tune-als": run_tune_als,
+            "bias": run_bias, "blend": run_blend, "train-model": run_train_model, "score-accounts": run_score_accounts,
             "ingest": run_ingest, "recommend": run_recommend, "merge": run_merge, "draw-holdout": run_draw_holdout,
             "validate": run_validate}
     jobs[args.job](spark, args)

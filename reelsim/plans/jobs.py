@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelsim.operators import als, evaluate, item_cf, lsh, profiles, quality, recommend, user_cf
+from reelsim.operators import als, biases, blend, evaluate, item_cf, lsh, new_accounts, profiles, quality, recommend, user_cf
 from reelsim.sources import rating_lines as rl
 from reelsim.sources import similarity_lines as sl
 from reelsim.sources import text
@@ -469,6 +469,26 @@ def backtest_by_year_query(spark, d):
     return als.backtest_by_year(_ratings(spark, d))
 
 
+def new_account_predictions_query(spark, d):
+    """The latest rating of each exported account, predicted by a stored ALS model from the account's earlier ones."""
+    factors = materialize(new_accounts.item_factors(*als.train_als(materialize(rated_keys(_ratings(spark, d)), "keys"))), "item-factors")
+    ratings = rl.ingest_ratings(rl.read_rating_lines(load_table(spark, d, "account_lines")))
+    known, latest = new_accounts.split_latest(materialize(ratings.join(factors, "item_id", "left_semi"), "accounts"))
+    return new_accounts.predict_new_accounts(factors, known, latest)
+
+
+def bias_predictions_query(spark, d):
+    """The mean rating plus the user's and the item's usual distance from it."""
+    data = _data(spark, d)
+    return biases.predict_biases(data.train, data.pairs)
+
+
+def blended_predictions_query(spark, d):
+    """User CF, item CF and ALS side by side, with one prediction made from them."""
+    data = _model_data(spark, d)
+    return blend.blended_predictions(data.train, data.pairs)
+
+
 def mean_baselines_query(spark, d):
     """Hold-out RMSE of the global, user and item means."""
     data = _data(spark, d)
