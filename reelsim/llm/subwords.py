@@ -1,13 +1,15 @@
-"""SentencePiece BPE encoding and decoding with a weighted finite-state transducer.
-
-The transducer reads normalised text and writes piece ids. Its states are the pieces
-written last; an arc writes the next piece and weighs nothing if merging the two pieces'
-characters by BPE gives these two pieces again, and infinitely much otherwise. Characters
-without a piece have an arc to their UTF-8 bytes. Composed with a text this gives a
-lattice, and BPE's result is its path of weight zero: the tropical shortest path. Every
-prefix has one such path, so a single state per position is kept. Arcs are compiled when
-first met; no piece crosses from a word into the next space, so words are solved one by
-one and remembered.
+"""SentencePiece encoding and decoding with a weighted finite-state transducer.
+
+The transducer is compiled from a model file: its normaliser's rewriting rules, its pieces,
+and an arc to the UTF-8 bytes of every character without a piece. Composed with a text it
+gives a lattice of pieces, and the ids lie on the path of least total weight (the shortest
+path in the tropical semiring).
+
+In a unigram model a piece weighs its negative score. In a BPE model the weight depends on
+the piece before: nothing if merging the characters of both by BPE gives these two pieces
+again, infinitely much otherwise. Each prefix of a text then has one path of weight zero, so
+both kinds of model need one state per position. BPE arcs are weighed when first met. No
+piece crosses from a word into the next space, so words are solved one by one and remembered.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from math import inf
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +28,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
-REMEMBERED_WORDS, REMEMBERED_LENGTH = 300_000, 40
+REMEMBERED_WORDS, REMEMBERED_LENGTH, REMEMBERED_ARCS = 300_000, 40, 600_000
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -43,30 +46,98 @@ class Words(dict):
         return ids
 
 
+def rewriting_rules(compiled: bytes) -> dict[str, str]:
+    """What a model's normaliser replaces, and by what.
+
+    The model stores the length of a double-array trie, the trie over the UTF-8 bytes of what
+    is replaced, and the replacements, each ended by a zero byte. The trie is read level by level.
+    """
+    if not compiled:
+        return {}
+    size = int.from_bytes(compiled[:4], "little")
+    units, texts = np.frombuffer(compiled, "<u4", size // 4, 4).astype(np.int64), compiled[4 + size:]
+    child = lambda places: places ^ (units[places] >> 10 << ((units[places] & 512) >> 6))
+    labels, rules = np.arange(1, 256), {}
+    places, keys = child(np.zeros(1, np.int64)), [b""]
+    while len(places):
+        targets = places[:, None] ^ labels
+        inside = targets < len(units)
+        rows, columns = np.nonzero(inside & (units[np.where(inside, targets, 0)] & 0x800000FF == labels))
+        found = targets[rows, columns]
+        keys = [keys[row] + bytes([column + 1]) for row, column in zip(rows.tolist(), columns.tolist())]
+        places = child(found)
+        for i in np.nonzero(units[found] >> 8 & 1)[0]:
+            at = int(units[places[i]] & 0x7FFFFFFF)
+            rules[keys[i].decode()] = texts[at:texts.index(0, at)].decode()
+    return rules
+
+
+class Arcs(dict):
+    """Weights of arcs by the piece written before and the piece that the arc writes, worked out when first met."""
+
+    def __init__(self, weigh: Callable[[int, int], float]):
+        super().__init__()
+        self.weigh = weigh
+
+    def __missing__(self, pair: tuple[int, int]) -> float:
+        weight = self[pair] = self.weigh(*pair)
+        return weight
+
+
 class Transducer:
-    """Encoder and decoder of one BPE model with byte fallback and the identity normaliser; models with another are refused."""
+    """Encoder and decoder of one BPE or unigram model with byte fallback.
+
+    Models of other types, without byte fallback, or with pieces that the user defined or
+    banned are refused. Weights are summed in double precision.
+    """
 
     def __init__(self, model_path: str):
         model = sentencepiece.SentencePieceProcessor(model_file=model_path)
-        rules = sentencepiece_model_pb2.ModelProto.FromString(model.serialized_model_proto()).normalizer_spec
-        if rules.precompiled_charsmap or rules.remove_extra_whitespaces or not (rules.add_dummy_prefix and rules.escape_whitespaces):
-            raise ValueError(f"{model_path}: only the identity normaliser with a space put before the text is supported, not {rules.name!r}")
-        numbers = range(model.get_piece_size())
-        plain = [i for i in numbers if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
-        self.piece = {model.id_to_piece(i): i for i in plain}
-        self.score = {piece: model.get_score(i) for piece, i in self.piece.items()}
-        self.byte = {int(model.id_to_piece(i)[3:5], 16): i for i in numbers if model.is_byte(i)}
+        proto = sentencepiece_model_pb2.ModelProto.FromString(model.serialized_model_proto())
+        kinds, spec = sentencepiece_model_pb2.ModelProto.SentencePiece, proto.trainer_spec
+        if (spec.model_type not in (spec.BPE, spec.UNIGRAM) or not spec.byte_fallback or spec.treat_whitespace_as_suffix
+                or not proto.normalizer_spec.escape_whitespaces or any(p.type in (kinds.USER_DEFINED, kinds.UNUSED) for p in proto.pieces)):
+            raise ValueError(f"{model_path}: only BPE and unigram models with byte fallback and plain pieces are supported")
+        self.merges = spec.model_type == spec.BPE
+        self.prefix, self.squeeze = proto.normalizer_spec.add_dummy_prefix, proto.normalizer_spec.remove_extra_whitespaces
+        self.rules = rewriting_rules(proto.normalizer_spec.precompiled_charsmap)
+        self.rule_starts = {source[:n] for source in self.rules for n in range(1, len(source) + 1)}
+        self.replaced = re.compile("[" + "".join(map(re.escape, sorted({source[0] for source in self.rules}))) + "]") if self.rules else None
+        self.piece = {p.piece: i for i, p in enumerate(proto.pieces) if p.type == kinds.NORMAL}
+        self.score = {piece: proto.pieces[i].score for piece, i in self.piece.items()}
+        self.unknown = 10 - min(self.score.values())  # a character without a piece weighs 10 more than the worst piece
+        self.byte = {int(p.piece[3:5], 16): i for i, p in enumerate(proto.pieces) if p.type == kinds.BYTE}
         self.name = {i: piece for piece, i in self.piece.items()}
-        self.output = [b""] * len(numbers)
+        self.pairs = {piece[n:n + 2] for piece in self.piece for n in range(len(piece) - 1)}
+        self.longest: dict[str, int] = {}  # of the pieces with the same last three characters
+        for piece in self.piece:
+            self.longest[piece[-3:]] = max(len(piece), self.longest.get(piece[-3:], 0))
+        self.output = [b""] * len(proto.pieces)
         for piece, i in self.piece.items():
             self.output[i] = piece.replace(SPACE, " ").encode()
         for value, i in self.byte.items():
             self.output[i] = bytes([value])
-        self.arcs: dict[tuple[int, int], bool] = {}
-        self.starts = {piece[:n] for piece in self.piece for n in range(1, len(piece) + 1)}
+        self.arcs = Arcs(self._weight)
         self.words = Words(self.word, {})
 
-    def _arc(self, before: int, after: int) -> bool:
+    def normalise(self, text: str) -> str:
+        """The text that the pieces are matched with: the longest rule at each place applied, spaces written as U+2581."""
+        if self.rules:
+            parts, at = [], 0
+            while found := self.replaced.search(text, at):
+                start, end, stop = found.start(), found.start() + 1, 0
+                while end <= len(text) and text[start:end] in self.rule_starts:
+                    if text[start:end] in self.rules:
+                        stop = end
+                    end += 1
+                parts += [text[at:start], self.rules[text[start:stop]] if stop else text[start]]
+                at = stop or start + 1
+            text = "".join(parts) + text[at:]
+        if self.squeeze:
+            text = re.sub(" +", " ", text).strip(" ")
+        return (SPACE if self.prefix and text else "") + text.replace(" ", SPACE)
+
+    def _kept_apart(self, before: int, after: int) -> bool:
         """Whether BPE leaves the boundary between two pieces: it merges the best-scored, then leftmost neighbours."""
         left, parts = self.name[before], [*self.name[before], *self.name[after]]
         while len(parts) > 2:
@@ -77,60 +148,61 @@ class Transducer:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts[0] == left and left + parts[1] not in self.score
 
+    def _weight(self, before: int, after: int) -> float:
+        """What writing ``after`` weighs when ``before`` was written last; -1 stands for a character's bytes."""
+        if not self.merges:
+            return self.unknown if after < 0 else -self.score[self.name[after]]
+        return 0.0 if before < 0 or after < 0 or self._kept_apart(before, after) else inf
+
     def word(self, word: str) -> bytes:
-        """Ids of one word, as little-endian 32-bit numbers: the path of weight zero through its lattice.
+        """Ids of one word, as little-endian 32-bit numbers: the shortest path through its lattice.
 
-        Longer pieces are tried first. A position from which no path goes on is left for
-        good: only one piece can stand last before it.
+        Of equally short paths, that with the longer last piece is taken. No BPE path is
+        shorter than zero, so the first of that weight ends the search at its position. Where
+        no piece holds two neighbouring characters, all paths meet, and the parts are solved apart.
         """
-        piece, starts, arcs = self.piece, self.starts, self.arcs
-        size, at, before, dead, path, shorter = len(word), 0, -1, set(), [], 0
-        while at < size:
-            end = at + 1
-            if shorter:
-                end = shorter
-            else:
-                while end < size and word[at:end + 1] in starts:
-                    end += 1
-            while end > at:
-                after = piece.get(word[at:end], -1 if end == at + 1 else None)
-                if after is not None and end not in dead:
-                    if before < 0 or after < 0:
-                        break
-                    allowed = arcs.get((before, after))
-                    if allowed is None:
-                        allowed = arcs[before, after] = self._arc(before, after)
-                    if allowed:
+        cuts = [n for n in range(1, len(word)) if word[n - 1:n + 1] not in self.pairs]
+        if cuts:
+            return b"".join([self.words[word[a:b]] for a, b in zip([0, *cuts], [*cuts, len(word)])])
+        piece, arcs, longest, merges = self.piece, self.arcs, self.longest, self.merges
+        total, last, start = [0.0], [-1], [0]
+        for end in range(1, len(word) + 1):
+            best, best_piece, best_start = inf, -1, end - 1
+            size = longest.get(word[end - 3:end], 2) if end > 3 else end
+            for at in range(max(0, end - size), end):
+                after = piece.get(word[at:end])
+                if after is None:
+                    if at < end - 1:
+                        continue
+                    after = -1
+                length = total[at] + arcs[last[at], after]
+                if length < best:
+                    best, best_piece, best_start = length, after, at
+                    if merges:
                         break
-                end -= 1
-            if end > at:
-                path.append((at, before))
-                at, before, shorter = end, after, 0
-            else:
-                dead.add(at)
-                shorter = at - 1
-                at, before = path.pop()
-                while shorter == at:  # nothing shorter than one character
-                    dead.add(at)
-                    shorter = at - 1
-                    at, before = path.pop()
-        ids, last = [], before
-        for (_, before), end in zip(reversed(path), [size, *[at for at, _ in reversed(path)]]):
-            ids += [last] if last >= 0 else [self.byte[b] for b in reversed(word[end - 1].encode())]
-            last = before
+            total.append(best)
+            last.append(best_piece)
+            start.append(best_start)
+        ids, end = [], len(word)
+        while end:
+            ids += [last[end]] if last[end] >= 0 else [self.byte[b] for b in reversed(word[end - 1].encode())]
+            end = start[end]
         return array("i", reversed(ids)).tobytes()
 
     def encode(self, text: str) -> bytes:
-        """Ids of a text; one space is put before it, as the model expects."""
+        """Ids of a text."""
         if not text:
             return b""
         if len(self.words) > REMEMBERED_WORDS:
             self.words = Words(self.word, self.words)
-        return b"".join(map(self.words.__getitem__, _WORD.findall(SPACE + text.replace(" ", SPACE))))
+        if len(self.arcs) > REMEMBERED_ARCS:
+            self.arcs.clear()
+        return b"".join(map(self.words.__getitem__, _WORD.findall(self.normalise(text))))
 
     def decode(self, ids: Iterable[int]) -> str:
-        """The text of some ids, without the space put before it."""
-        return b"".join(map(self.output.__getitem__, ids)).decode("utf-8", "replace").removeprefix(" ")
+        """The normalised text of some ids, without the space put before it."""
+        text = b"".join(map(self.output.__getitem__, ids)).decode("utf-8", "replace")
+        return text.removeprefix(" ") if self.prefix else text
 
 
 @lru_cache(maxsize=1)

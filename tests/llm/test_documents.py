@@ -208,17 +208,50 @@ def test_long_words_are_not_remembered():
     for i in range(50):
         model.encode("".join(chr(0x4E00 + (i * 7 + k * k) % 5000) for k in range(300)))
     model.encode("a few words")
-    assert set(model.words) == {"\u2581a", "\u2581few", "\u2581words"}
+    assert {"\u2581a", "\u2581few", "\u2581words"} <= set(model.words)
+    assert max(map(len, model.words)) <= 12 and len(model.words) < 5100
 
 
-def test_models_with_another_normaliser_are_refused(tmp_path):
+def changed_model(tmp_path, change):
+    """The BPE model with other settings, made up for the test."""
     model = sentencepiece_model_pb2.ModelProto()
     with open(f"{TOKENIZERS}/piece_bpe_32k.model", "rb") as file:
         model.ParseFromString(file.read())
+    change(model)
+    (tmp_path / "changed.model").write_bytes(model.SerializeToString())
+    return str(tmp_path / "changed.model")
+
+
+def unigram(model):
+    model.trainer_spec.model_type = model.trainer_spec.UNIGRAM
+    rng = random.Random(9)
+    for piece in model.pieces:
+        if piece.type == piece.NORMAL:
+            piece.score = -rng.randint(40, 120) / 8  # sums of these are exact, so that ties are real ones
+
+
+def folding(model):
+    rules = sentencepiece.SentencePieceNormalizer(rule_name="nmt_nfkc_cf").serialized_model_proto()
+    model.normalizer_spec.precompiled_charsmap = sentencepiece_model_pb2.ModelProto.FromString(rules).normalizer_spec.precompiled_charsmap
     model.normalizer_spec.remove_extra_whitespaces = True
-    (tmp_path / "other.model").write_bytes(model.SerializeToString())
-    with pytest.raises(ValueError, match="normaliser"):
-        subwords.Transducer(str(tmp_path / "other.model"))
+
+
+@pytest.mark.parametrize("changes", [[unigram], [folding], [unigram, folding]])
+def test_other_models_match_the_library(tmp_path, changes):
+    path = changed_model(tmp_path, lambda model: [change(model) for change in changes])
+    library, model = sentencepiece.SentencePieceProcessor(model_file=path), subwords.Transducer(path)
+    rng = random.Random(8)
+    letters = "aabcdeinorst   \t\nAB\u00c9\u00e9e\u0301\u3000\u00a0\uff21\ufb01\u2460\u65e5\u30ab\u3099\u00df\u200b\U0001f600.,1"
+    texts = [t or "" for t in odd_texts()[:-1]] + ["".join(rng.choice(letters) for _ in range(60)) for _ in range(500)]
+    for text in texts:
+        ids = np.frombuffer(model.encode(text), "<i4").tolist()
+        assert ids == library.encode(text), text
+        assert model.decode(ids) == library.decode(ids)
+
+
+def test_models_with_banned_pieces_are_refused(tmp_path):
+    with pytest.raises(ValueError, match="plain pieces"):
+        subwords.Transducer(changed_model(tmp_path, lambda model: setattr(model.pieces[-1], "type", model.pieces[-1].UNUSED)))
 
 
 def test_subwords_match_the_library(spark):
