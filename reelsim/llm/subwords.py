@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
-REMEMBERED_WORDS, REMEMBERED_LENGTH, REMEMBERED_ARCS = 300_000, 40, 600_000
+REMEMBERED_WORDS, REMEMBERED_LENGTH, REMEMBERED_ARCS = 120_000, 40, 200_000
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
