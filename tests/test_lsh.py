@@ -99,3 +99,22 @@ def test_no_cartesian_product_or_python_udf_in_plans(spark):
     for df in (lsh.similar_items(inter), lsh.exact_similar_items(inter)):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "CartesianProduct" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_no_rater_is_looked_up_pair_by_pair(spark, monkeypatch):
+    # Five titles of 671 raters each: two share nearly all of them, yet the shift hashes agree for all ten pairs.
+    rows = [(671 * i + u, i) for i in range(4) for u in range(671)] + [(u + 5, 9) for u in range(671)]
+    inter = spark.createDataFrame(rows, "user_id bigint, item_id bigint")
+    looked_up = []
+    count = lsh.shared_rater_counts
+    monkeypatch.setattr(lsh, "shared_rater_counts", lambda pairs, raters: looked_up.append(pairs.join(raters, pairs.item_a == raters.item_id).count()) or count(pairs, raters))
+    want = {(0, 9): 666 / 676}
+    assert pairs_of(lsh.exact_similar_items(inter)) == want
+    assert sum(looked_up) == 0
+
+
+def test_users_with_very_many_ratings_count_too(spark, monkeypatch):
+    monkeypatch.setattr(lsh, "PAIRED_RATINGS", 3)
+    rows = [(u, i) for u in range(12) for i in range(9) if (u * i + u) % 5 < 3 or i < u % 4] + [(50, 1), (50, 2), (51, 2)]
+    inter = spark.createDataFrame(rows, "user_id bigint, item_id bigint")
+    assert pairs_of(lsh.exact_similar_items(inter)) == brute_force_jaccard(rows)
