@@ -201,6 +201,27 @@ def exact_similar_items(inter: DataFrame, threshold: float = 0.5) -> DataFrame:
     return _with_jaccard(counted).where(F.col("similarity") >= threshold).select("item_a", "item_b", "similarity", "n_common")
 
 
+def _shared_raters_of(pairs: DataFrame, inter: DataFrame) -> DataFrame:
+    """item_a, item_b and n_common of given pairs (item_a, item_b, n_a, n_b) that share a rater.
+
+    The items of a user are paired, so the work grows with the ratings and not with the pairs
+    times their raters. Each item knows its partners by one of 64 marks; that drops most other
+    pairs before they are counted. Users with very many ratings are looked up for each pair.
+    """
+    active = inter.groupBy(USER).agg(F.count(F.lit(1)).alias("active"))
+    mark = lambda item: F.expr(f"shiftleft(1L, cast(pmod(xxhash64({item}), 64) as int))")
+    partners = pairs.groupBy("item_a").agg(F.bit_or(mark("item_b")).alias("_partners"))
+    few = inter.join(active.where(F.col("active") <= PAIRED_RATINGS), USER, "left_semi")
+    low = few.withColumnRenamed(ITEM, "item_a").join(partners, "item_a")
+    high = few.withColumnRenamed(ITEM, "item_b").join(pairs.select("item_b").distinct(), "item_b", "left_semi").withColumn("_mark", mark("item_b"))
+    met = (low.join(high, USER).where(F.col("_partners").bitwiseAND(F.col("_mark")) != 0)
+           .groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("n_common"))
+           .join(pairs.select("item_a", "item_b"), ["item_a", "item_b"], "left_semi"))
+    many = inter.join(active.where(F.col("active") > PAIRED_RATINGS), USER, "left_semi")
+    looked_up = shared_rater_counts(pairs, many).select("item_a", "item_b", "n_common")
+    return met.unionByName(looked_up).groupBy("item_a", "item_b").agg(F.sum("n_common").alias("n_common"))
+
+
 def jaccard_scores(pairs: DataFrame, inter: DataFrame) -> DataFrame:
     """Exact Jaccard for given canonical pairs (item_a, item_b, ...): adds n_common, n_union and
     similarity (null when neither item has a rater). Other pair columns are kept."""
@@ -211,7 +232,7 @@ def jaccard_scores(pairs: DataFrame, inter: DataFrame) -> DataFrame:
              .withColumn("n_a", F.coalesce("n_a", F.lit(0)))
              .withColumn("n_b", F.coalesce("n_b", F.lit(0))))
     keys = sized.select("item_a", "item_b", "n_a", "n_b").distinct()
-    common = shared_rater_counts(keys, inter).select("item_a", "item_b", "n_common")
+    common = _shared_raters_of(keys, inter)
     out = (sized.join(common, ["item_a", "item_b"], "left")
            .withColumn("n_common", F.coalesce("n_common", F.lit(0)).cast("long")))
     out = out.withColumn("n_union", (F.col("n_a") + F.col("n_b") - F.col("n_common")).cast("long"))

@@ -110,6 +110,8 @@ def test_no_rater_is_looked_up_pair_by_pair(spark, monkeypatch):
     monkeypatch.setattr(lsh, "shared_rater_counts", lambda pairs, raters: looked_up.append(pairs.join(raters, pairs.item_a == raters.item_id).count()) or count(pairs, raters))
     want = {(0, 9): 666 / 676}
     assert pairs_of(lsh.exact_similar_items(inter)) == want
+    given = spark.createDataFrame([(0, 9), (0, 1), (1, 9)], "item_a bigint, item_b bigint")
+    assert pairs_of(lsh.jaccard_scores(given, inter)) == want | {(0, 1): 0.0, (1, 9): 5 / 1337}
     assert sum(looked_up) == 0
 
 
@@ -118,3 +120,5 @@ def test_users_with_very_many_ratings_count_too(spark, monkeypatch):
     rows = [(u, i) for u in range(12) for i in range(9) if (u * i + u) % 5 < 3 or i < u % 4] + [(50, 1), (50, 2), (51, 2)]
     inter = spark.createDataFrame(rows, "user_id bigint, item_id bigint")
     assert pairs_of(lsh.exact_similar_items(inter)) == brute_force_jaccard(rows)
+    given = spark.createDataFrame([(a, b) for a in range(9) for b in range(a + 1, 9)], "item_a bigint, item_b bigint")
+    assert {k: v for k, v in pairs_of(lsh.jaccard_scores(given, inter)).items() if v} == brute_force_jaccard(rows, 0.0)
