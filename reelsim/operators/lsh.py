@@ -11,6 +11,9 @@ instead, which takes work in proportion to the ratings.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -148,14 +151,27 @@ def similar_items(inter: DataFrame, threshold: float = 0.5, num_hashes: int = 8,
                   family: str = "affine", seed: int = 7) -> DataFrame:
     """Item pairs (item_a < item_b) whose rater sets have Jaccard >= threshold (inclusive)
     among the pairs that agree on a whole band. ``inter`` holds (user_id, item_id) rows;
-    repeats change nothing."""
+    repeats change nothing.
+
+    The shift family has so few hash values that most items with many raters agree on a band.
+    There the bands are compared only for pairs that share enough raters.
+    """
     inter = materialize(inter.select(USER, ITEM).distinct(), "interactions")
+    if family == "shift":
+        return _agreeing(exact_similar_items(inter, threshold), minhash_signatures(inter, num_hashes, family), num_hashes, bands)
     sig = signatures_with_sizes(inter, num_hashes, family, seed)
     pairs = band_pairs(lsh_bands(sig, num_hashes, bands), threshold)
     scored = _with_jaccard(shared_rater_counts(pairs, inter))
     return scored.where(F.col("similarity") >= threshold).select("item_a", "item_b", "similarity")
 
 
+def _agreeing(pairs: DataFrame, signatures: DataFrame, num_hashes: int, bands: int) -> DataFrame:
+    """The pairs (item_a, item_b, similarity) whose signatures agree on a whole band."""
+    of = lambda side: signatures.select(F.col(ITEM).alias(f"item_{side}"), F.col("signature").alias(f"_{side}"))
+    same = [reduce(and_, [F.col("_a")[i] == F.col("_b")[i] for i in members]) for members in band_members(num_hashes, bands) if members]
+    return pairs.join(of("a"), "item_a").join(of("b"), "item_b").where(reduce(or_, same)).select("item_a", "item_b", "similarity")
+
+
 def _match_limits(active: DataFrame, threshold: float) -> DataFrame:
     """(item_id, n, most, rest): an item is matched by its raters with at most ``most`` ratings; ``rest`` raters have more.
 

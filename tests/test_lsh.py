@@ -110,6 +110,7 @@ def test_no_rater_is_looked_up_pair_by_pair(spark, monkeypatch):
     monkeypatch.setattr(lsh, "shared_rater_counts", lambda pairs, raters: looked_up.append(pairs.join(raters, pairs.item_a == raters.item_id).count()) or count(pairs, raters))
     want = {(0, 9): 666 / 676}
     assert pairs_of(lsh.exact_similar_items(inter)) == want
+    assert pairs_of(lsh.similar_items(inter, family="shift")) == want
     given = spark.createDataFrame([(0, 9), (0, 1), (1, 9)], "item_a bigint, item_b bigint")
     assert pairs_of(lsh.jaccard_scores(given, inter)) == want | {(0, 1): 0.0, (1, 9): 5 / 1337}
     assert sum(looked_up) == 0
