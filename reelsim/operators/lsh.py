@@ -12,6 +12,7 @@ instead, which takes work in proportion to the ratings.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
 from operator import and_, or_
 
 from pyspark.sql import DataFrame, Window
@@ -257,6 +258,17 @@ def jaccard_scores(pairs: DataFrame, inter: DataFrame) -> DataFrame:
 
 def candidate_count(inter: DataFrame, num_hashes: int, bands: int, family: str = "affine",
                     seed: int = 7) -> DataFrame:
-    """One row: n_candidates, the distinct pairs agreeing on a whole band before verification."""
+    """One row: n_candidates, the distinct pairs agreeing on a whole band before verification.
+
+    With few bands the pairs are not formed: those agreeing on one band are counted from the
+    number of items per key, and those agreeing on several are taken off again.
+    """
     sig = signatures_with_sizes(inter.select(USER, ITEM).distinct(), num_hashes, family, seed)
-    return lsh_candidates(lsh_bands(sig, num_hashes, bands)).agg(F.count(F.lit(1)).alias("n_candidates"))
+    members = [m for m in band_members(num_hashes, bands) if m]
+    if len(members) > 4:
+        return lsh_candidates(lsh_bands(sig, num_hashes, bands)).agg(F.count(F.lit(1)).alias("n_candidates"))
+    chosen = [subset for k in range(1, len(members) + 1) for subset in combinations(range(len(members)), k)]
+    keys = [F.struct(F.lit(number).alias("chosen"), F.lit(1 if len(subset) % 2 else -1).alias("sign"),
+                     F.array(*[F.col("signature")[i] for band in subset for i in members[band]]).alias("key")) for number, subset in enumerate(chosen)]
+    groups = sig.select(F.explode(F.array(*keys)).alias("_k")).groupBy("_k.chosen", "_k.sign", "_k.key").agg(F.count(F.lit(1)).alias("_n"))
+    return groups.agg(F.coalesce(F.sum(F.expr("sign * (_n * (_n - 1) div 2)")), F.lit(0)).alias("n_candidates"))

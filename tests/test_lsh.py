@@ -123,3 +123,10 @@ def test_users_with_very_many_ratings_count_too(spark, monkeypatch):
     assert pairs_of(lsh.exact_similar_items(inter)) == brute_force_jaccard(rows)
     given = spark.createDataFrame([(a, b) for a in range(9) for b in range(a + 1, 9)], "item_a bigint, item_b bigint")
     assert {k: v for k, v in pairs_of(lsh.jaccard_scores(given, inter)).items() if v} == brute_force_jaccard(rows, 0.0)
+
+
+def test_candidates_of_few_bands_are_counted_without_forming_them(spark, monkeypatch):
+    inter = interactions(load_table(spark, os.path.join(data_root(), "sf0.001"), "ratings"))
+    want = {family: lsh.lsh_candidates(lsh.lsh_bands(lsh.minhash_signatures(inter, family=family))).count() for family in ("affine", "shift")}
+    monkeypatch.setattr(lsh, "lsh_candidates", None)
+    assert {family: lsh.candidate_count(inter, 8, 4, family).first().n_candidates for family in want} == want
